@@ -64,3 +64,40 @@ def filter_hours(spark: SparkSession, tables_dir: str,
 def station_hour_matrix(spark: SparkSession, tables_dir: str, hours: list[str] | None = None) -> DataFrame:
     """Crosstab of the compacted hourly delays: stations as rows, hours as columns."""
     return reports.station_hour_matrix(avg_delay_by_station_hour(spark, tables_dir), hours)
+
+
+# Reference SQL (DuckDB dialect) over the tables registered as views under their names.
+
+COMPACT_DELAY_CHANGELOG_SQL = """
+SELECT window_start, window_end, journey_ref, stop_ref, stop_name, destination, max(delay_s) AS delay_s
+FROM delay_changelog GROUP BY ALL"""
+
+AVG_DELAY_BY_STATION_HOUR_SQL = f"""
+SELECT stop_name, window_start, avg(delay_s) AS avg_delay FROM ({COMPACT_DELAY_CHANGELOG_SQL}) h GROUP BY ALL"""
+
+AVG_DELAY_BY_HOUR_SQL = f"""
+SELECT window_start, avg(delay_s) AS avg_delay FROM ({COMPACT_DELAY_CHANGELOG_SQL}) h GROUP BY ALL"""
+
+ORDERED_HOUR_REPORT_SQL = f"""
+SELECT window_start, avg_delay, CAST(row_number() OVER (ORDER BY window_start ASC NULLS FIRST) AS INTEGER)
+  AS hour_rank
+FROM ({AVG_DELAY_BY_HOUR_SQL}) x"""
+
+HOUR_MEMBERS_SQL = f"""
+SELECT window_start, max(window_end) AS window_end FROM ({COMPACT_DELAY_CHANGELOG_SQL}) h GROUP BY ALL"""
+
+STATION_HOUR_RECORD_COUNT_SQL = f"""
+SELECT stop_name, window_start, count(*) AS records FROM ({COMPACT_DELAY_CHANGELOG_SQL}) h GROUP BY ALL"""
+
+ORDER_STATIONS_BY_HOUR_SQL = f"""
+WITH cells AS ({AVG_DELAY_BY_STATION_HOUR_SQL}),
+keyed AS (SELECT stop_name, max(CASE WHEN window_start = '{DEFAULT_SORT_HOUR}' THEN avg_delay END) AS k
+          FROM cells GROUP BY stop_name),
+ranked AS (SELECT stop_name, row_number() OVER (ORDER BY k DESC NULLS LAST, stop_name ASC NULLS LAST) AS r
+           FROM keyed)
+SELECT c.stop_name, c.window_start, c.avg_delay, CAST(r.r AS INTEGER) AS station_rank
+FROM cells c JOIN ranked r ON c.stop_name IS NOT DISTINCT FROM r.stop_name"""
+
+FILTER_HOURS_SQL = f"""
+SELECT * FROM ({COMPACT_DELAY_CHANGELOG_SQL}) h
+WHERE window_start IN ({", ".join(f"'{h}'" for h in PEAK_HOURS)})"""

@@ -110,3 +110,148 @@ def hourly_delays_and_passages(spark: SparkSession, tables_dir: str) -> tuple[Da
     """Both published aggregates from one parsed scan of the feed."""
     v = visits(spark, tables_dir)
     return delays.hourly_max_delay(v), positions.passage_times(v)
+
+
+# Reference SQL (DuckDB dialect) over the tables registered as views under their
+# names. It parses the JSON with DuckDB's own functions, independently of Spark,
+# and states what the queries above return.
+
+ISO_EPOCH_SQL = r"""CASE WHEN regexp_matches({t}, '^\d{{4}}-\d{{2}}-\d{{2}}T\d{{2}}:\d{{2}}:\d{{2}}(\.\d+)?(Z|[+-]\d{{2}}:\d{{2}})$')
+  THEN CAST(epoch(try_strptime(substr({t}, 1, 19), '%Y-%m-%dT%H:%M:%S')) AS BIGINT)
+     - CASE WHEN {t} LIKE '%Z' THEN 0
+            ELSE (CASE WHEN substr({t}, -6, 1) = '+' THEN 1 ELSE -1 END)
+                 * (CAST(substr({t}, -5, 2) AS INTEGER) * 3600 + CAST(substr({t}, -2, 2) AS INTEGER) * 60) END
+END"""
+
+RESPONSE_VISITS_SQL = """
+dl AS (
+  SELECT ingest_ts, unnest(json_extract(r, '$.Siri.ServiceDelivery.StopMonitoringDelivery[*]')) AS d
+  FROM resp WHERE json_type(r, '$.Siri.ServiceDelivery') = 'OBJECT'
+), vis AS (
+  SELECT ingest_ts, unnest(json_extract(d, '$.MonitoredStopVisit[*]')) AS vv FROM dl
+), picked AS (
+  SELECT ingest_ts,
+    json_extract_string(vv, '$.MonitoredVehicleJourney.FramedVehicleJourneyRef.DatedVehicleJourneyRef') AS journey_ref,
+    json_extract_string(vv, '$.MonitoringRef.value') AS stop_ref,
+    json_extract(vv, '$.MonitoredVehicleJourney.MonitoredCall.StopPointName[*]') AS names,
+    json_extract(vv, '$.MonitoredVehicleJourney.MonitoredCall.DestinationDisplay[*]') AS heads,
+    json_extract_string(vv, '$.MonitoredVehicleJourney.MonitoredCall.AimedDepartureTime') AS a,
+    json_extract_string(vv, '$.MonitoredVehicleJourney.MonitoredCall.ExpectedDepartureTime') AS e,
+    json_extract_string(vv, '$.MonitoredVehicleJourney.MonitoredCall.ExpectedArrivalTime') AS ea
+  FROM vis
+), n1 AS (SELECT * EXCLUDE (names), unnest(names) AS n FROM picked),
+n2 AS (SELECT * EXCLUDE (heads), unnest(heads) AS h FROM n1),
+typed AS (
+  SELECT journey_ref, stop_ref, json_extract_string(n, '$.value') AS stop_name,
+         json_extract_string(h, '$.value') AS destination, ingest_ts,
+         """ + ISO_EPOCH_SQL.format(t="a") + """ AS aimed_departure_s,
+         """ + ISO_EPOCH_SQL.format(t="e") + """ AS expected_departure_s,
+         """ + ISO_EPOCH_SQL.format(t="ea") + """ AS expected_arrival_s
+  FROM n2
+), visits AS (
+  SELECT *, expected_departure_s - aimed_departure_s AS delay_s FROM typed
+)"""
+
+FEED_VISITS_CTE = """
+WITH rec AS (
+  SELECT "timestamp" AS ingest_ts, decode(value) AS v FROM feed_records WHERE value IS NOT NULL
+), obj AS (
+  SELECT ingest_ts, CASE WHEN json_valid(v) THEN CASE WHEN json_type(v) = 'OBJECT' THEN v::JSON END END AS j
+  FROM rec
+), resp AS (
+  SELECT ingest_ts, unnest(json_extract(j, '$.data[*]')) AS r FROM obj WHERE json_type(j, '$.data') = 'ARRAY'
+), """ + RESPONSE_VISITS_SQL
+
+HOUR_START_SQL = "make_timestamp(CAST(floor(epoch(ingest_ts) / 3600) * 3600 AS BIGINT) * 1000000)"
+
+HOURLY_FROM_VISITS_SQL = f"""
+SELECT strftime({HOUR_START_SQL}, '%Y-%m-%d %H:%M:%S') AS window_start,
+       strftime({HOUR_START_SQL} + INTERVAL 1 HOUR, '%Y-%m-%d %H:%M:%S') AS window_end,
+       journey_ref, stop_ref, stop_name, destination, max(delay_s) AS delay_s
+FROM visits GROUP BY ALL"""
+
+PASSAGES_FROM_VISITS_SQL = """
+SELECT journey_ref, stop_name, destination, max(expected_departure_s) AS expected_departure_s,
+       max(expected_arrival_s) AS expected_arrival_s
+FROM visits GROUP BY ALL"""
+
+FLATTEN_VISITS_SQL = FEED_VISITS_CTE + """
+SELECT journey_ref, stop_ref, stop_name, destination, ingest_ts, aimed_departure_s,
+       expected_departure_s, expected_arrival_s, delay_s FROM visits"""
+
+WATCHED_VISITS_SQL = FLATTEN_VISITS_SQL + """
+WHERE stop_ref IN (SELECT stop_ref FROM watch_stops)"""
+
+HOURLY_MAX_DELAY_SQL = FEED_VISITS_CTE + HOURLY_FROM_VISITS_SQL
+
+PASSAGE_TIMES_SQL = FEED_VISITS_CTE + PASSAGES_FROM_VISITS_SQL
+
+FEED_STATION_HOUR_DELAYS_SQL = FEED_VISITS_CTE + f""", hourly AS ({HOURLY_FROM_VISITS_SQL})
+SELECT stop_name, window_start, avg(delay_s) AS avg_delay FROM hourly GROUP BY ALL"""
+
+
+def _ranked_board_sql(visits_filter: str, sort_hour: str) -> str:
+    return FEED_VISITS_CTE + f""", kept AS (SELECT * FROM visits {visits_filter}),
+hourly AS ({HOURLY_FROM_VISITS_SQL.replace('FROM visits', 'FROM kept')}),
+cells AS (SELECT stop_name, window_start, avg(delay_s) AS avg_delay FROM hourly GROUP BY ALL),
+keyed AS (SELECT stop_name, max(CASE WHEN window_start = '{sort_hour}' THEN avg_delay END) AS k
+          FROM cells GROUP BY stop_name),
+ranked AS (SELECT stop_name, row_number() OVER (ORDER BY k DESC NULLS LAST, stop_name ASC NULLS LAST) AS r
+           FROM keyed)
+SELECT c.stop_name, c.window_start, c.avg_delay, CAST(r.r AS INTEGER) AS station_rank
+FROM cells c JOIN ranked r ON c.stop_name IS NOT DISTINCT FROM r.stop_name"""
+
+
+DELAY_BOARD_SQL = _ranked_board_sql("", DEFAULT_SORT_HOUR)
+
+WATCHED_DELAY_BOARD_SQL = _ranked_board_sql("WHERE stop_ref IN (SELECT stop_ref FROM watch_stops)",
+                                            DEFAULT_SORT_HOUR)
+
+
+def positions_from_passages_sql(passages_cte: str, as_of_s: int) -> str:
+    """Positions at ``as_of_s`` given a SQL prefix that defines a ``passages`` relation."""
+    return passages_cte + f""",
+prev AS (
+  SELECT * FROM passages WHERE journey_ref IS NOT NULL AND expected_departure_s < {as_of_s}
+  QUALIFY expected_departure_s = max(expected_departure_s) OVER (PARTITION BY journey_ref)
+), nxt AS (
+  SELECT * FROM passages WHERE journey_ref IS NOT NULL AND expected_arrival_s > {as_of_s}
+  QUALIFY expected_arrival_s = min(expected_arrival_s) OVER (PARTITION BY journey_ref)
+)
+SELECT prev.journey_ref, prev.stop_name AS from_stop, prev.destination, prev.expected_departure_s,
+       CAST({as_of_s} AS BIGINT) AS as_of_s, nxt.stop_name AS to_stop, nxt.destination AS next_destination,
+       nxt.expected_arrival_s,
+       CAST(100 * ({as_of_s} - prev.expected_departure_s) AS DOUBLE)
+         / CAST(nxt.expected_arrival_s - prev.expected_departure_s AS DOUBLE) AS progress_pct
+FROM prev JOIN nxt USING (journey_ref)"""
+
+
+TRAIN_POSITIONS_SQL = positions_from_passages_sql(
+    FEED_VISITS_CTE + f", passages AS ({PASSAGES_FROM_VISITS_SQL})", DEFAULT_AS_OF_S)
+
+WATCHED_TRAIN_POSITIONS_SQL = positions_from_passages_sql(
+    FEED_VISITS_CTE + ", passages AS ("
+    + PASSAGES_FROM_VISITS_SQL.replace(
+        "FROM visits", "FROM visits WHERE stop_ref IN (SELECT stop_ref FROM watch_stops)") + ")",
+    DEFAULT_AS_OF_S)
+
+FEED_RESPONSES_SQL = """
+WITH rec AS (
+  SELECT "partition", "offset", "timestamp" AS ingest_ts, decode(value) AS v FROM feed_records
+  WHERE value IS NOT NULL
+), obj AS (
+  SELECT "partition", "offset", ingest_ts,
+         CASE WHEN json_valid(v) THEN CASE WHEN json_type(v) = 'OBJECT' THEN v::JSON END END AS j
+  FROM rec
+), resp AS (
+  SELECT "partition", "offset", ingest_ts, unnest(json_extract(j, '$.data[*]')) AS r,
+         generate_subscripts(json_extract(j, '$.data[*]'), 1) - 1 AS response_index
+  FROM obj WHERE json_type(j, '$.data') = 'ARRAY'
+)
+SELECT "partition", "offset", ingest_ts, CAST(response_index AS INTEGER) AS response_index,
+       coalesce(json_type(r, '$.Siri.ServiceDelivery') <> 'OBJECT', true) AS is_fault,
+       json_extract_string(r, '$.Siri.ServiceDelivery.ResponseTimestamp') AS response_timestamp,
+       CAST(len(json_extract(r, '$.Siri.ServiceDelivery.StopMonitoringDelivery[*]')) AS INTEGER) AS delivery_count,
+       CAST(coalesce(len(json_extract(r, '$.Siri.ServiceDelivery.StopMonitoringDelivery[*].MonitoredStopVisit[*]')), 0)
+            AS INTEGER) AS visit_count
+FROM resp"""

@@ -59,3 +59,57 @@ def positions_timeline(spark: SparkSession, tables_dir: str, start_s: int = TIME
     instants = positions.quarter_hours(start_s, end_s, step_s)
     return positions.positions_at(tables.passage_snapshot(spark, tables_dir), instants)
 
+
+
+# Reference SQL (DuckDB dialect) over the tables registered as views under their names.
+
+LAST_DEPARTURE_SQL = f"""
+SELECT journey_ref, max(expected_departure_s) AS expected_departure_s FROM passage_snapshot
+WHERE expected_departure_s < {DEFAULT_AS_OF_S} GROUP BY journey_ref"""
+
+FIRST_ARRIVAL_SQL = f"""
+SELECT journey_ref, min(expected_arrival_s) AS expected_arrival_s FROM passage_snapshot
+WHERE expected_arrival_s > {DEFAULT_AS_OF_S} GROUP BY journey_ref"""
+
+PREVIOUS_STOP_SQL = f"""
+SELECT journey_ref, stop_name, destination, expected_departure_s, CAST({DEFAULT_AS_OF_S} AS BIGINT) AS as_of_s
+FROM passage_snapshot WHERE journey_ref IS NOT NULL AND expected_departure_s < {DEFAULT_AS_OF_S}
+QUALIFY expected_departure_s = max(expected_departure_s) OVER (PARTITION BY journey_ref)"""
+
+NEXT_STOP_SQL = f"""
+SELECT journey_ref, stop_name, destination, expected_arrival_s
+FROM passage_snapshot WHERE journey_ref IS NOT NULL AND expected_arrival_s > {DEFAULT_AS_OF_S}
+QUALIFY expected_arrival_s = min(expected_arrival_s) OVER (PARTITION BY journey_ref)"""
+
+
+def _positions_sql(as_of_s: int) -> str:
+    return f"""
+WITH prev AS (
+  SELECT * FROM passage_snapshot WHERE journey_ref IS NOT NULL AND expected_departure_s < {as_of_s}
+  QUALIFY expected_departure_s = max(expected_departure_s) OVER (PARTITION BY journey_ref)
+), nxt AS (
+  SELECT * FROM passage_snapshot WHERE journey_ref IS NOT NULL AND expected_arrival_s > {as_of_s}
+  QUALIFY expected_arrival_s = min(expected_arrival_s) OVER (PARTITION BY journey_ref)
+)
+SELECT prev.journey_ref, prev.stop_name AS from_stop, prev.destination, prev.expected_departure_s,
+       CAST({as_of_s} AS BIGINT) AS as_of_s, nxt.stop_name AS to_stop, nxt.destination AS next_destination,
+       nxt.expected_arrival_s,
+       CAST(100 * ({as_of_s} - prev.expected_departure_s) AS DOUBLE)
+         / CAST(nxt.expected_arrival_s - prev.expected_departure_s AS DOUBLE) AS progress_pct
+FROM prev JOIN nxt USING (journey_ref)"""
+
+
+CURRENT_LEG_POSITIONS_SQL = _positions_sql(DEFAULT_AS_OF_S)
+
+PROGRESS_BY_LEG_SQL = f"""
+SELECT destination, from_stop, to_stop, sum(progress_pct) AS progress_sum
+FROM ({CURRENT_LEG_POSITIONS_SQL}) p GROUP BY ALL"""
+
+ORDERED_LEG_REPORT_SQL = f"""
+SELECT *, CAST(row_number() OVER (ORDER BY destination ASC NULLS FIRST, from_stop ASC NULLS FIRST,
+                                  to_stop ASC NULLS FIRST) AS INTEGER) AS leg_rank
+FROM ({PROGRESS_BY_LEG_SQL}) l"""
+
+POSITIONS_TIMELINE_SQL = "\nUNION ALL\n".join(
+    f"SELECT * FROM ({_positions_sql(t)}) p{i}"
+    for i, t in enumerate(range(TIMELINE_START_S, TIMELINE_END_S + 1, 900)))
