@@ -44,12 +44,16 @@ def _two_digits(x: Column) -> Column:
 
 
 def utc_text(ts: Column | str) -> Column:
-    """Timestamp -> ``'yyyy-MM-dd HH:mm:ss'`` in UTC, whatever the session time zone.
+    """Timestamp -> ``'yyyy-MM-dd HH:mm:ss'`` in UTC, whatever the session time zone."""
+    return epoch_utc_text(F.unix_seconds(_col(ts)))
+
+
+def epoch_utc_text(secs: Column) -> Column:
+    """Epoch seconds -> ``'yyyy-MM-dd HH:mm:ss'`` in UTC.
 
     Works on whole epoch seconds and a calendar date, which carry no zone, instead
     of ``date_format``, which renders in the session zone.
     """
-    secs = F.unix_seconds(_col(ts))
     day = F.date_from_unix_date(F.floor(secs / 86400).cast("int"))
     in_day = F.pmod(secs, F.lit(86400))
     return F.concat(day.cast("string"), F.lit(" "),

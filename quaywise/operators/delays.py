@@ -14,10 +14,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quaywise.functions.times import utc_text
+from quaywise.functions.times import epoch_utc_text, utc_text
 from quaywise.sources.schema import HOURLY_COLUMNS, HOURLY_KEYS
 
 HOUR = "60 minutes"
+HOUR_S = 3600
 
 
 def hour_window(ts: str = "ingest_ts", duration: str = HOUR):
@@ -38,14 +39,23 @@ def hourly_max_delay_windowed(visits: DataFrame, duration: str = HOUR) -> DataFr
             .agg(F.max("delay_s").alias("delay_s")))
 
 
-def hourly_max_delay(visits: DataFrame, duration: str = HOUR) -> DataFrame:
+def hourly_max_delay(visits: DataFrame, size_s: int = HOUR_S) -> DataFrame:
     """Worst delay per ingest hour, journey, stop id, stop name and headsign.
 
     Columns: window_start, window_end, journey_ref, stop_ref, stop_name,
     destination, delay_s. Groups whose visits carry no prediction keep a NULL
-    delay; negative delays (early departures) are kept; NULL keys form groups.
+    delay; negative delays (early departures) are kept; NULL keys form groups,
+    a NULL ingest time included (its bounds are NULL). The hour is a plain
+    epoch-second bucket, which gives the same bounds as the streaming
+    ``window()`` for every non-NULL time.
     """
-    return format_window_bounds(hourly_max_delay_windowed(visits, duration)).select(*HOURLY_COLUMNS)
+    secs = F.unix_seconds(F.col("ingest_ts"))
+    start = secs - F.pmod(secs, F.lit(size_s))
+    grouped = (visits.groupBy(start.alias("_start"), *HOURLY_KEYS)
+               .agg(F.max("delay_s").alias("delay_s")))
+    return grouped.select(epoch_utc_text(F.col("_start")).alias("window_start"),
+                          epoch_utc_text(F.col("_start") + F.lit(size_s)).alias("window_end"),
+                          *HOURLY_KEYS, "delay_s")
 
 
 def compact_changelog(changelog: DataFrame) -> DataFrame:
