@@ -114,8 +114,7 @@ def merge_into_compacted(spark: SparkSession, incoming: DataFrame, table: str) -
     hours = arriving.select("window_start").distinct()
     stored = spark.table(table).join(hours, "window_start", "left_semi").select(*HOURLY_COLUMNS)
     merged = delays.compact_changelog(stored.unionByName(arriving)).checkpoint(eager=True)
-    (merged.select(*spark.table(table).columns).write
-     .option("partitionOverwriteMode", "dynamic").insertInto(table, overwrite=True))
+    catalog.overwrite_partitions(merged.select(*spark.table(table).columns), table)
 
 
 def merge_delay_changelog(spark: SparkSession, tables_dir: str, first_run_below_batch: int = 90) -> DataFrame:

@@ -119,7 +119,7 @@ def _changelog_writer(table: str):
         spark = batch.sparkSession
         order = spark.table(table).columns
         rows = batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")).select(*order)
-        rows.write.option("partitionOverwriteMode", "dynamic").insertInto(table, overwrite=True)
+        catalog.overwrite_partitions(rows, table)
     return write
 
 
