@@ -75,3 +75,20 @@ def filter_hours(hourly: DataFrame, hours: list[str] | None = None) -> DataFrame
     if hours is None:
         return hourly
     return hourly.where(F.col("window_start").isin(list(hours)))
+
+
+def prediction_coverage(visits: DataFrame, size_s: int = HOUR_S) -> DataFrame:
+    """Share of visits carrying a predicted departure, per stop name and ingest hour.
+
+    Columns: stop_name, window_start, visits, predicted, coverage (predicted /
+    visits). A data-quality view of the feed: delays can only be measured where
+    predictions exist, and predictions appear only for trains close to a stop.
+    """
+    secs = F.unix_seconds(F.col("ingest_ts"))
+    start = secs - F.pmod(secs, F.lit(size_s))
+    counted = (visits.groupBy("stop_name", start.alias("_start"))
+               .agg(F.count(F.lit(1)).alias("visits"),
+                    F.count("expected_departure_s").alias("predicted")))
+    return counted.select("stop_name", epoch_utc_text(F.col("_start")).alias("window_start"),
+                          "visits", "predicted",
+                          (F.col("predicted") / F.col("visits")).cast("double").alias("coverage"))

@@ -106,6 +106,11 @@ def station_hour_matrix(spark: SparkSession, tables_dir: str, hours: list[str] |
     return reports.station_hour_matrix(feed_station_hour_delays(spark, tables_dir), hours)
 
 
+def prediction_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of visits with a predicted departure, per stop name and ingest hour."""
+    return delays.prediction_coverage(visits(spark, tables_dir))
+
+
 def hourly_delays_and_passages(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
     """Both published aggregates from one parsed scan of the feed."""
     v = visits(spark, tables_dir)
@@ -186,6 +191,12 @@ HOURLY_MAX_DELAY_SQL = FEED_VISITS_CTE + HOURLY_FROM_VISITS_SQL
 
 PASSAGE_TIMES_SQL = FEED_VISITS_CTE + PASSAGES_FROM_VISITS_SQL
 
+PREDICTION_COVERAGE_SQL = FEED_VISITS_CTE + f"""
+SELECT stop_name, strftime({HOUR_START_SQL}, '%Y-%m-%d %H:%M:%S') AS window_start, count(*) AS visits,
+       count(expected_departure_s) AS predicted,
+       CAST(count(expected_departure_s) AS DOUBLE) / count(*) AS coverage
+FROM visits GROUP BY ALL"""
+
 FEED_STATION_HOUR_DELAYS_SQL = FEED_VISITS_CTE + f""", hourly AS ({HOURLY_FROM_VISITS_SQL})
 SELECT stop_name, window_start, avg(delay_s) AS avg_delay FROM hourly GROUP BY ALL"""
 

@@ -62,3 +62,15 @@ def test_hourly_max_delay_hour_edges(spark):
     assert got == [("2026-03-09 09:00:00", "2026-03-09 10:00:00", "J", "S", "N", "D", 5),
                    ("2026-03-09 10:00:00", "2026-03-09 11:00:00", "J", "S", "N", "D", 7),
                    ("2026-03-09 10:00:00", "2026-03-09 11:00:00", "K", "S", "N", "D", None)]
+
+
+def test_station_hour_matrix_pivots_cells(spark):
+    from quaywise.operators.reports import station_hour_matrix
+
+    cells = spark.createDataFrame([("A", "h1", 1.0), ("A", "h2", 2.0), ("B", "h2", None), (None, "h1", 4.0)],
+                                  "stop_name string, window_start string, avg_delay double")
+    grid = station_hour_matrix(cells)
+    assert grid.columns == ["stop_name", "h1", "h2"]
+    assert sorted(map(tuple, grid.collect()), key=str) == sorted(
+        [("A", 1.0, 2.0), ("B", None, None), (None, 4.0, None)], key=str)
+    assert station_hour_matrix(cells, ["h2"]).columns == ["stop_name", "h2"]
