@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quaywise.operators.lineage import materialize
 from quaywise.operators.ranking import global_row_number
 
 
@@ -57,7 +58,10 @@ def order_stations_by_hour(cells: DataFrame, sort_hour: str) -> DataFrame:
 
     The same rank holds for all hours of a station. The join back is on the
     station name with NULL-safe equality, since a NULL name is a station too.
+    The cells (stations x hours, small) are checkpointed first so that the
+    upstream aggregation runs once for both the ranking and the join.
     """
+    cells = materialize(cells)
     ranks = station_ranks(cells, sort_hour).withColumnRenamed("stop_name", "_station")
     return (cells.join(ranks, cells["stop_name"].eqNullSafe(ranks["_station"]), "inner")
             .select("stop_name", "window_start", "avg_delay", "station_rank"))

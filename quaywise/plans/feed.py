@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from quaywise.operators import delays, flatten, lateness, positions, reports, schema_inference
+from quaywise.operators.lineage import materialize
 from quaywise.operators.watch import restrict_to_stops
 from quaywise.sources import tables
 from quaywise.sources.feed import decode_messages
@@ -85,14 +86,18 @@ def watched_delay_board(spark: SparkSession, tables_dir: str, sort_hour: str = D
 
 
 def train_positions(spark: SparkSession, tables_dir: str, as_of_s: int = DEFAULT_AS_OF_S) -> DataFrame:
-    """Each running train's current leg and share of it elapsed, from raw records."""
-    return positions.positions_at(passage_times(spark, tables_dir), [as_of_s])
+    """Each running train's current leg and share of it elapsed, from raw records.
+
+    The passages are aggregated once and checkpointed, so the feed is parsed once
+    although both as-of lookups read them.
+    """
+    return positions.positions_at(materialize(passage_times(spark, tables_dir)), [as_of_s])
 
 
 def watched_train_positions(spark: SparkSession, tables_dir: str,
                             as_of_s: int = DEFAULT_AS_OF_S) -> DataFrame:
     """Train positions using only predictions seen at watched stops."""
-    passages = positions.passage_times(watched_visits(spark, tables_dir))
+    passages = materialize(positions.passage_times(watched_visits(spark, tables_dir)))
     return positions.positions_at(passages, [as_of_s])
 
 

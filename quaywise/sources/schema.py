@@ -8,6 +8,7 @@ come back NULL and fields the schema lacks are skipped by the parser.
 
 from __future__ import annotations
 
+from pyspark.sql import SparkSession
 from pyspark.sql import types as T
 
 _LABEL = T.ArrayType(T.StructType([T.StructField("value", T.StringType())]))
@@ -104,3 +105,13 @@ POSITION_COLUMNS = [
     "journey_ref", "from_stop", "destination", "expected_departure_s", "as_of_s",
     "to_stop", "next_destination", "expected_arrival_s", "progress_pct",
 ]
+
+
+def schema_from_sample(spark: SparkSession, path: str) -> T.StructType:
+    """Schema inferred once from a multi-line JSON sample message, to parse a stream with.
+
+    Fields the sample lacks are skipped by the parser and fields a message lacks
+    come back NULL. The narrow ``ENVELOPE`` above is the default because it keeps
+    parsing to the leaves the analysis reads.
+    """
+    return spark.read.json(path, multiLine=True).schema

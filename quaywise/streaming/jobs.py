@@ -141,6 +141,15 @@ def start_changelog_job(visits: DataFrame, table: str, checkpoint: str,
             .option("checkpointLocation", checkpoint).trigger(**trigger).start())
 
 
+def start_memory_snapshot(result: DataFrame, name: str, trigger: dict = DELAY_TRIGGER) -> StreamingQuery:
+    """Keep the whole current result queryable as ``name``, replaced on every trigger (complete mode).
+
+    The table lives on the driver, so this is for inspection of small results.
+    """
+    return (result.writeStream.outputMode("complete").format("memory").queryName(name)
+            .trigger(**trigger).start())
+
+
 def start_memory_changelog(visits: DataFrame, name: str, trigger: dict = DELAY_TRIGGER) -> StreamingQuery:
     """Update-mode hourly worst delays appended to the in-memory table ``name``."""
     _one_batch_per_trigger(visits.sparkSession)

@@ -86,3 +86,19 @@ def test_failing_branch_stops_the_job(spark, topic):
     with pytest.raises(Exception):
         jobs.await_all([bad])
     assert not bad.isActive
+
+
+def test_memory_snapshot_holds_whole_result(spark, topic):
+    visits = flatten_visits(jobs.feed_messages(spark, topic))
+    jobs.await_all([jobs.start_memory_snapshot(jobs.hourly_delay_stream(visits), "snapshot_test", REPLAY)])
+    assert sorted(_hours(spark.table("snapshot_test").collect())) == [("10", 99), ("12", 3)]
+
+
+def test_schema_from_sample(spark):
+    from quaywise.sources.schema import schema_from_sample
+
+    path = tempfile.mkdtemp(prefix="quaywise-sample-") + "/sample.json"
+    with open(path, "w") as f:
+        f.write(envelope(response([visit()])).replace(",", ",\n"))
+    schema = schema_from_sample(spark, path)
+    assert schema.fieldNames() == ["data"]
