@@ -38,18 +38,25 @@ def is_json_object(text: Column | str) -> Column:
     return F.json_object_keys(text).isNotNull()
 
 
-def responses_to_visits(responses: DataFrame, response: str = "response",
+def _deliveries(response: Column) -> Column:
+    return response["Siri"]["ServiceDelivery"]["StopMonitoringDelivery"]
+
+
+def responses_to_visits(responses: DataFrame, response: Column | str = "response",
                         ingest_ts: str = "ingest_ts", carry: tuple[str, ...] = ()) -> DataFrame:
-    """One parsed response per row -> one visit per (delivery, visit, name, headsign).
+    """One response per row -> one visit per (delivery, visit, name, headsign).
 
     Shared by the Kafka feed (responses exploded from envelopes) and the landing
-    log (one response body per row). ``carry`` names extra columns kept on every
-    visit, such as the record's partition and offset.
+    log (one response body per row). ``response`` is a parsed response column or
+    an expression; it is consumed directly by the first ``explode`` so a parsing
+    expression appears once in the plan. ``carry`` names extra columns kept on
+    every visit, such as the record's partition and offset.
     """
+    response = F.col(response) if isinstance(response, str) else response
     carried = [F.col(c) for c in carry]
     deliveries = responses.select(
         *carried,
-        F.explode(F.col(response)["Siri"]["ServiceDelivery"]["StopMonitoringDelivery"]).alias("d"),
+        F.explode(_deliveries(response)).alias("d"),
         F.col(ingest_ts).alias("ingest_ts"))
     visits = deliveries.select(*carried, F.explode(F.col("d")["MonitoredStopVisit"]).alias("v"),
                                "ingest_ts")
@@ -101,13 +108,12 @@ def flatten_visits(messages: DataFrame, carry: tuple[str, ...] = ()) -> DataFram
 
 def flatten_responses(bodies: DataFrame, body: str = "body", ingest_ts: str = "ingest_ts") -> DataFrame:
     """Single-stop response bodies -> typed visits, each body read as one envelope element."""
-    return responses_to_visits(bodies.select(parse_response(body).alias("response"),
-                                             F.col(ingest_ts).alias("ingest_ts")))
+    return responses_to_visits(bodies, parse_response(body), ingest_ts)
 
 
 def _visit_count_per_response(response: Column) -> Column:
     """Visits a response yields, counting label pairs, without exploding anything."""
-    deliveries = response["Siri"]["ServiceDelivery"]["StopMonitoringDelivery"]
+    deliveries = _deliveries(response)
 
     def per_visit(v: Column) -> Column:
         call = v["MonitoredVehicleJourney"]["MonitoredCall"]
