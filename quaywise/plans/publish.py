@@ -105,16 +105,12 @@ def merge_into_compacted(spark: SparkSession, incoming: DataFrame, table: str) -
     """Upsert changelog rows into the compacted table, keeping each key's greatest delay.
 
     Only the hours present in ``incoming`` are read and rewritten (dynamic
-    partition overwrite). The merged hours are checkpointed before the overwrite,
-    which cuts the lineage to the partitions being replaced. Merging the same
-    rows again, or in another order, changes nothing: the fold is ``max`` and
-    NULL loses to any value.
+    partition overwrite); merging the same rows again, or in another order,
+    changes nothing: the fold is ``max`` and NULL loses to any value.
     """
-    arriving = delays.compact_changelog(incoming)
-    hours = arriving.select("window_start").distinct()
-    stored = spark.table(table).join(hours, "window_start", "left_semi").select(*HOURLY_COLUMNS)
-    merged = delays.compact_changelog(stored.unionByName(arriving)).checkpoint(eager=True)
-    catalog.overwrite_partitions(merged.select(*spark.table(table).columns), table)
+    catalog.merge_max(delays.compact_changelog(incoming), table,
+                      keys=[c for c in HOURLY_COLUMNS if c not in ("window_start", "delay_s")],
+                      values=["delay_s"], partition_col="window_start")
 
 
 def merge_delay_changelog(spark: SparkSession, tables_dir: str, first_run_below_batch: int = 90) -> DataFrame:

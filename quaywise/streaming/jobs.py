@@ -16,6 +16,11 @@ operators the batch queries use.
   by the watermark are dropped.
 * **memory changelog** - the same update-mode rows appended to a named
   in-memory table (single-machine inspection only; it lives on the driver).
+* **bounded passages** - passage times per ingest *day* in update mode, so the
+  watermark evicts a day's state once it is closed; each micro-batch appends the
+  keys it touched under its ``batch_id`` and readers fold the changelog with
+  ``max`` (``compact_passage_changelog``), which gives the unbounded job's answer
+  for every record that is not later than the watermark.
 * **visits ingest** - append-only visits and quarantined records through the
   file sink, whose commit log makes a restart neither lose nor repeat a record.
 * **watched delays** - the live delay aggregate over the watch list, joined to
@@ -31,15 +36,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from quaywise.functions.times import utc_text
 from quaywise.operators.delays import format_window_bounds, hourly_max_delay_windowed
 from quaywise.operators.flatten import flatten_visits, quarantine_records
 from quaywise.operators.positions import passage_times
 from quaywise.operators.watch import restrict_to_stops
 from quaywise.sources import catalog
 from quaywise.sources.feed import decode_messages, read_feed_stream
-from quaywise.sources.schema import HOURLY_COLUMNS, HOURLY_DELAYS
+from quaywise.sources.schema import HOURLY_COLUMNS, HOURLY_DELAYS, PASSAGE_COLUMNS, PASSAGE_KEYS, PASSAGES
 
 WATERMARK = "10 seconds"
+DAY = "1 day"
 DELAY_TRIGGER = {"processingTime": "2 minutes"}
 PASSAGE_TRIGGER = {"processingTime": "1 minute"}
 
@@ -178,3 +185,38 @@ def start_watched_delays(visits: DataFrame, watch_list: DataFrame, table: str, c
     """Live hourly worst delays at watched stops, the watch list joined as a static table."""
     watched = restrict_to_stops(visits, watch_list)
     return publish_complete(hourly_delay_stream(watched), table, checkpoint, trigger)
+
+
+def daily_passage_stream(visits: DataFrame) -> DataFrame:
+    """Streaming passage times per ingest day (UTC), the day as ``ingest_day`` text."""
+    grouped = (visits.groupBy(F.window("ingest_ts", DAY).alias("window"), *PASSAGE_KEYS)
+               .agg(F.max("expected_departure_s").alias("expected_departure_s"),
+                    F.max("expected_arrival_s").alias("expected_arrival_s")))
+    return grouped.select(*PASSAGE_COLUMNS, F.substring(utc_text(F.col("window")["start"]), 1, 10)
+                          .alias("ingest_day"))
+
+
+def create_passage_changelog_table(spark: SparkSession, table: str, location: str) -> None:
+    """Managed Parquet changelog of daily passage times, one partition per micro-batch."""
+    cols = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in PASSAGES.fields)
+    if not spark.catalog.tableExists(table):
+        spark.sql(f"CREATE TABLE {table} (batch_id bigint, {cols}, ingest_day string) USING parquet "
+                  f"PARTITIONED BY (batch_id) COMMENT 'Daily passage times touched by each micro-batch' "
+                  f"LOCATION '{location}'")
+
+
+def start_passage_changelog(visits: DataFrame, table: str, checkpoint: str,
+                            trigger: dict = PASSAGE_TRIGGER) -> StreamingQuery:
+    """Update-mode daily passage times appended per micro-batch under its ``batch_id``."""
+    _one_batch_per_trigger(visits.sparkSession)
+    return (daily_passage_stream(visits).writeStream.outputMode("update")
+            .foreachBatch(_changelog_writer(table))
+            .option("checkpointLocation", checkpoint).trigger(**trigger).start())
+
+
+def compact_passage_changelog(changelog: DataFrame) -> DataFrame:
+    """Fold a passage changelog to one row per (journey, stop name, headsign): greatest times."""
+    return (changelog.groupBy(*PASSAGE_KEYS)
+            .agg(F.max("expected_departure_s").alias("expected_departure_s"),
+                 F.max("expected_arrival_s").alias("expected_arrival_s"))
+            .select(*PASSAGE_COLUMNS))

@@ -83,3 +83,14 @@ def stream_visits_job(spark: SparkSession, tables_dir: str) -> DataFrame:
         jobs.await_all(jobs.start_visits_ingest(messages, f"{root}/visits", f"{root}/quarantine",
                                                 f"{root}/checkpoints", REPLAY))
     return spark.read.parquet(f"{root}/visits").select(*VISIT_COLUMNS)
+
+
+def bounded_passage_job(spark: SparkSession, tables_dir: str, table: str | None = None) -> DataFrame:
+    """Passage times with bounded streaming state: daily update-mode changelog, folded on read."""
+    root = new_job_dir(spark, "bounded_passages")
+    table = table or f"passage_changelog_{root.rsplit('/', 1)[-1][:12]}"
+    jobs.create_passage_changelog_table(spark, table, f"{root}/table")
+    query = jobs.start_passage_changelog(feed_visit_stream(spark, tables_dir), table, f"{root}/checkpoint",
+                                         REPLAY)
+    jobs.await_all([query])
+    return jobs.compact_passage_changelog(catalog.scan_table(spark, table))

@@ -102,3 +102,18 @@ def test_schema_from_sample(spark):
         f.write(envelope(response([visit()])).replace(",", ",\n"))
     schema = schema_from_sample(spark, path)
     assert schema.fieldNames() == ["data"]
+
+
+def test_bounded_passages_fold_to_the_unbounded_answer(spark, topic):
+    from quaywise.operators.positions import passage_times
+    from quaywise.sources.feed import decode_messages
+
+    root = tempfile.mkdtemp(prefix="quaywise-passages-")
+    jobs.create_passage_changelog_table(spark, "passage_changelog_test", f"{root}/table")
+    visits = flatten_visits(jobs.feed_messages(spark, topic, ONE_PER_BATCH))
+    jobs.await_all([jobs.start_passage_changelog(visits, "passage_changelog_test", f"{root}/ckpt", REPLAY)])
+    log = catalog.scan_table(spark, "passage_changelog_test")
+    assert log.select("batch_id").distinct().count() == len(BATCHES)
+    folded = jobs.compact_passage_changelog(log)
+    batch = passage_times(flatten_visits(decode_messages(spark.read.parquet(topic))))
+    assert sorted(map(tuple, folded.collect())) == sorted(map(tuple, batch.collect()))
