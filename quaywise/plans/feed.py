@@ -106,6 +106,11 @@ def late_dropped_visits(spark: SparkSession, tables_dir: str, delay_s: int = 10)
     return lateness.late_dropped_visits(messages(spark, tables_dir, keep_position=True), delay_s)
 
 
+def watched_hourly_delays(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Worst delay per ingest hour and key, at watched stops only."""
+    return delays.hourly_max_delay(watched_visits(spark, tables_dir))
+
+
 def station_hour_matrix(spark: SparkSession, tables_dir: str, hours: list[str] | None = None) -> DataFrame:
     """Crosstab of mean worst delay: stations as rows, hours as columns."""
     return reports.station_hour_matrix(feed_station_hour_delays(spark, tables_dir), hours)
@@ -196,6 +201,9 @@ HOURLY_MAX_DELAY_SQL = FEED_VISITS_CTE + HOURLY_FROM_VISITS_SQL
 
 PASSAGE_TIMES_SQL = FEED_VISITS_CTE + PASSAGES_FROM_VISITS_SQL
 
+WATCHED_HOURLY_DELAYS_SQL = FEED_VISITS_CTE + HOURLY_FROM_VISITS_SQL.replace(
+    "FROM visits", "FROM visits WHERE stop_ref IN (SELECT stop_ref FROM watch_stops)")
+
 PREDICTION_COVERAGE_SQL = FEED_VISITS_CTE + f"""
 SELECT stop_name, strftime({HOUR_START_SQL}, '%Y-%m-%d %H:%M:%S') AS window_start, count(*) AS visits,
        count(expected_departure_s) AS predicted,
