@@ -28,9 +28,8 @@ def iso_to_epoch(c: Column | str) -> Column:
     NULL rather than an error.
     """
     c = _col(c)
-    canonical = F.concat(F.regexp_extract(c, ISO_TIME_PATTERN, 1),
-                         F.regexp_extract(c, ISO_TIME_PATTERN, 3))
-    parsed = F.try_to_timestamp(canonical, F.lit("yyyy-MM-dd'T'HH:mm:ssXXX"))
+    whole_seconds = F.regexp_replace(c, r"\.\d+", "")
+    parsed = F.try_to_timestamp(whole_seconds, F.lit("yyyy-MM-dd'T'HH:mm:ssXXX"))
     return F.when(c.rlike(ISO_TIME_PATTERN), F.unix_seconds(parsed)).cast("bigint")
 
 
