@@ -16,9 +16,11 @@ number), double, string; JSON null adds the path with no kind.
 from __future__ import annotations
 
 import json
+import sys
 from collections.abc import Iterator
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -29,27 +31,27 @@ def _reject_constant(name: str):
     raise ValueError(f"not JSON: {name}")
 
 
-def _kind(value) -> str | None:
-    if value is None:
-        return None
-    if isinstance(value, bool):
-        return "boolean"
-    if isinstance(value, int):
-        return "long"
-    if isinstance(value, float):
-        return "double"
-    return "string"
+# JSON kind of each Python type json.loads produces for a scalar.
+_KINDS = {bool: "boolean", int: "long", float: "double", str: "string", type(None): None}
 
 
-def _walk(value, path: str, out: set) -> None:
-    if isinstance(value, dict):
-        for name, child in value.items():
-            _walk(child, f"{path}.{name}" if path else name, out)
-    elif isinstance(value, list):
-        for element in value:
-            _walk(element, f"{path}[]", out)
-    else:
-        out.add((path, _kind(value)))
+def _walk(doc, out: set) -> None:
+    """Add the (path, kind) pair of every scalar under ``doc`` to ``out``.
+
+    Iterative, so deep documents cannot exhaust the call stack.
+    """
+    stack = [(doc, "")]
+    while stack:
+        value, path = stack.pop()
+        kind = type(value)
+        if kind is dict:
+            prefix = path + "." if path else ""
+            stack.extend((child, prefix + name) for name, child in value.items())
+        elif kind is list:
+            inner = path + "[]"
+            stack.extend((child, inner) for child in value)
+        else:
+            out.add((path, _KINDS.get(kind, "string")))
 
 
 def json_paths(text: bytes | str | None) -> set:
@@ -64,7 +66,7 @@ def json_paths(text: bytes | str | None) -> set:
         return set()
     out: set = set()
     if isinstance(doc, dict):
-        _walk(doc, "", out)
+        _walk(doc, out)
     return out
 
 
@@ -90,3 +92,8 @@ def infer_feed_schema(records: DataFrame) -> DataFrame:
                  .when(F.array_join("kinds", ",") == F.lit("double,long"), F.lit("double"))
                  .otherwise(F.lit("string")))
     return kinds.select("field_path", json_type.alias("json_type"))
+
+
+# Ship the walker to the Python workers by value, so executors need only pandas
+# and the standard library, not this package on their path.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
