@@ -18,14 +18,17 @@ from pyspark.sql import functions as F
 
 from quaywise.operators.delays import HOUR, hour_window
 from quaywise.operators.flatten import flatten_visits
+from quaywise.operators.joins import broadcast_if_small
 from quaywise.sources.schema import VISIT_COLUMNS
 
 OFFSETS_PER_BLOCK = 1024
+# Largest number of late records shipped to every task.
+MAX_BROADCAST_RECORDS = 1_000_000
 
 
 def record_watermarks(records: DataFrame, delay_s: int = 10,
                       offsets_per_block: int = OFFSETS_PER_BLOCK) -> DataFrame:
-    """``(partition, offset, watermark_ts)``: each record's watermark under a one-record replay.
+    """``(partition, offset, ingest_ts, watermark_ts)``: each record's watermark under a one-record replay.
 
     NULL for the first record, which no earlier record precedes.
     """
@@ -39,18 +42,22 @@ def record_watermarks(records: DataFrame, delay_s: int = 10,
         Window.unboundedPreceding, -1)
     earlier = F.greatest(F.col("_prior"), F.max("ingest_ts").over(in_block))
     return (rows.join(before_block, "_blk", "left")
-            .select("partition", "offset",
+            .select("partition", "offset", "ingest_ts",
                     (earlier - F.make_dt_interval(secs=F.lit(delay_s))).alias("watermark_ts")))
 
 
 def late_dropped_visits(messages: DataFrame, delay_s: int = 10, duration: str = HOUR) -> DataFrame:
     """Visits whose hour window ends at or before their record's watermark, with that watermark.
 
-    Input: decoded messages with ``partition, offset, value, ingest_ts``.
+    Input: decoded messages with ``partition, offset, value, ingest_ts``. All
+    visits of a record share its time, so lateness is decided per record first,
+    on the small records-only columns; only the (few) late records are then
+    joined to the flattened visits, broadcast when their count is under a bound.
     """
-    marks = record_watermarks(messages, delay_s)
+    late_records = (record_watermarks(messages, delay_s)
+                    .withColumn("_w", hour_window("ingest_ts", duration))
+                    .where(F.col("_w")["end"] <= F.col("watermark_ts"))
+                    .select("partition", "offset", "watermark_ts"))
+    late_records = broadcast_if_small(late_records, MAX_BROADCAST_RECORDS)
     visits = flatten_visits(messages, carry=("partition", "offset"))
-    late = (visits.join(marks, ["partition", "offset"], "inner")
-            .withColumn("_w", hour_window("ingest_ts", duration))
-            .where(F.col("_w")["end"] <= F.col("watermark_ts")))
-    return late.select(*VISIT_COLUMNS, "watermark_ts")
+    return visits.join(late_records, ["partition", "offset"], "inner").select(*VISIT_COLUMNS, "watermark_ts")
