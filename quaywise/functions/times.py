@@ -26,11 +26,13 @@ def iso_to_epoch(c: Column | str) -> Column:
     result does not depend on the session time zone. Anything else - a missing
     value, a space instead of 'T', no zone, garbage or an impossible date - is
     NULL rather than an error.
+
+    The pattern check admits only the accepted form; Spark's own string-to-
+    timestamp cast (a hand-written parser, about twice as fast as a formatter
+    pattern) then reads it, and an impossible date or offset becomes NULL.
     """
     c = _col(c)
-    whole_seconds = F.regexp_replace(c, r"\.\d+", "")
-    parsed = F.try_to_timestamp(whole_seconds, F.lit("yyyy-MM-dd'T'HH:mm:ssXXX"))
-    return F.when(c.rlike(ISO_TIME_PATTERN), F.unix_seconds(parsed)).cast("bigint")
+    return F.when(c.rlike(ISO_TIME_PATTERN), F.unix_seconds(c.try_cast("timestamp"))).cast("bigint")
 
 
 def departure_delay(expected_s: Column | str, aimed_s: Column | str) -> Column:
