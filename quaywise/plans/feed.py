@@ -138,14 +138,16 @@ ISO_EPOCH_SQL = r"""CASE WHEN regexp_matches({t}, '^\d{{4}}-\d{{2}}-\d{{2}}T\d{{
                  * (CAST(substr({t}, -5, 2) AS INTEGER) * 3600 + CAST(substr({t}, -2, 2) AS INTEGER) * 60) END
 END"""
 
-RESPONSE_VISITS_SQL = """
+def response_visits_sql(carry: str = "") -> str:
+    """CTEs from ``resp(ingest_ts, r)`` to ``visits``; ``carry`` lists extra leading columns ("a, b, ")."""
+    return f"""
 dl AS (
-  SELECT ingest_ts, unnest(json_extract(r, '$.Siri.ServiceDelivery.StopMonitoringDelivery[*]')) AS d
+  SELECT {carry}ingest_ts, unnest(json_extract(r, '$.Siri.ServiceDelivery.StopMonitoringDelivery[*]')) AS d
   FROM resp WHERE json_type(r, '$.Siri.ServiceDelivery') = 'OBJECT'
 ), vis AS (
-  SELECT ingest_ts, unnest(json_extract(d, '$.MonitoredStopVisit[*]')) AS vv FROM dl
+  SELECT {carry}ingest_ts, unnest(json_extract(d, '$.MonitoredStopVisit[*]')) AS vv FROM dl
 ), picked AS (
-  SELECT ingest_ts,
+  SELECT {carry}ingest_ts,
     json_extract_string(vv, '$.MonitoredVehicleJourney.FramedVehicleJourneyRef.DatedVehicleJourneyRef') AS journey_ref,
     json_extract_string(vv, '$.MonitoringRef.value') AS stop_ref,
     json_extract(vv, '$.MonitoredVehicleJourney.MonitoredCall.StopPointName[*]') AS names,
@@ -157,16 +159,19 @@ dl AS (
 ), n1 AS (SELECT * EXCLUDE (names), unnest(names) AS n FROM picked),
 n2 AS (SELECT * EXCLUDE (heads), unnest(heads) AS h FROM n1),
 typed AS (
-  SELECT journey_ref, stop_ref, json_extract_string(n, '$.value') AS stop_name,
+  SELECT {carry}journey_ref, stop_ref, json_extract_string(n, '$.value') AS stop_name,
          json_extract_string(h, '$.value') AS destination, ingest_ts,
-         """ + ISO_EPOCH_SQL.format(t="a") + """ AS aimed_departure_s,
-         """ + ISO_EPOCH_SQL.format(t="e") + """ AS expected_departure_s,
-         """ + ISO_EPOCH_SQL.format(t="ea") + """ AS expected_arrival_s
+         {ISO_EPOCH_SQL.format(t="a")} AS aimed_departure_s,
+         {ISO_EPOCH_SQL.format(t="e")} AS expected_departure_s,
+         {ISO_EPOCH_SQL.format(t="ea")} AS expected_arrival_s
   FROM n2
 ), visits AS (
   SELECT *, expected_departure_s - aimed_departure_s AS delay_s FROM typed
 )"""
 
+
+RESPONSE_VISITS_SQL = response_visits_sql()
+
 FEED_VISITS_CTE = """
 WITH rec AS (
   SELECT "timestamp" AS ingest_ts, decode(value) AS v FROM feed_records WHERE value IS NOT NULL
@@ -177,6 +182,19 @@ WITH rec AS (
   SELECT ingest_ts, unnest(json_extract(j, '$.data[*]')) AS r FROM obj WHERE json_type(j, '$.data') = 'ARRAY'
 ), """ + RESPONSE_VISITS_SQL
 
+KEYED_FEED_VISITS_CTE = """
+WITH rec AS (
+  SELECT "partition" AS part, "offset" AS off, "timestamp" AS ingest_ts, decode(value) AS v FROM feed_records
+  WHERE value IS NOT NULL
+), obj AS (
+  SELECT part, off, ingest_ts,
+         CASE WHEN json_valid(v) THEN CASE WHEN json_type(v) = 'OBJECT' THEN v::JSON END END AS j
+  FROM rec
+), resp AS (
+  SELECT part, off, ingest_ts, unnest(json_extract(j, '$.data[*]')) AS r FROM obj
+  WHERE json_type(j, '$.data') = 'ARRAY'
+), """ + response_visits_sql("part, off, ")
+
 HOUR_START_SQL = "make_timestamp(CAST(floor(epoch(ingest_ts) / 3600) * 3600 AS BIGINT) * 1000000)"
 
 HOURLY_FROM_VISITS_SQL = f"""
@@ -279,3 +297,56 @@ SELECT "partition", "offset", ingest_ts, CAST(response_index AS INTEGER) AS resp
        CAST(coalesce(len(json_extract(r, '$.Siri.ServiceDelivery.StopMonitoringDelivery[*].MonitoredStopVisit[*]')), 0)
             AS INTEGER) AS visit_count
 FROM resp"""
+
+QUARANTINE_FEED_RECORDS_SQL = KEYED_FEED_VISITS_CTE + """
+SELECT f."partition", f."offset", f."timestamp" AS ingest_ts,
+       CASE WHEN f.value IS NULL THEN 'null_value'
+            WHEN o.j IS NULL THEN 'malformed'
+            WHEN coalesce(json_type(o.j, '$.data'), '') <> 'ARRAY' THEN 'no_data'
+            WHEN json_array_length(o.j, '$.data') = 0 THEN 'no_data'
+            ELSE 'no_visits' END AS reason
+FROM feed_records f LEFT JOIN obj o ON o.part = f."partition" AND o.off = f."offset"
+WHERE NOT EXISTS (SELECT 1 FROM visits x WHERE x.part = f."partition" AND x.off = f."offset")"""
+
+# Replay of the records one per micro-batch in (offset, partition) order: each
+# record's batch id and the watermark its batch runs under.
+_REPLAY_MARKS_SQL = """
+marks AS (
+  SELECT "partition" AS part, "offset" AS off,
+         row_number() OVER (ORDER BY "offset", "partition") - 1 AS batch_id,
+         max("timestamp") OVER (ORDER BY "offset", "partition"
+                                ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - INTERVAL 10 SECOND
+           AS watermark_ts
+  FROM feed_records
+)"""
+
+_HOUR_END_EPOCH_SQL = "floor(epoch(v.ingest_ts) / 3600) * 3600 + 3600"
+
+LATE_DROPPED_VISITS_SQL = KEYED_FEED_VISITS_CTE + "," + _REPLAY_MARKS_SQL + f"""
+SELECT v.journey_ref, v.stop_ref, v.stop_name, v.destination, v.ingest_ts, v.aimed_departure_s,
+       v.expected_departure_s, v.expected_arrival_s, v.delay_s, m.watermark_ts
+FROM visits v JOIN marks m ON v.part = m.part AND v.off = m.off
+WHERE {_HOUR_END_EPOCH_SQL} <= epoch(m.watermark_ts)"""
+
+CHANGELOG_DELAY_JOB_SQL = KEYED_FEED_VISITS_CTE + "," + _REPLAY_MARKS_SQL + f""",
+kept AS (
+  SELECT m.batch_id,
+         strftime(make_timestamp(CAST(floor(epoch(v.ingest_ts) / 3600) * 3600 AS BIGINT) * 1000000),
+                  '%Y-%m-%d %H:%M:%S') AS window_start,
+         strftime(make_timestamp(CAST({_HOUR_END_EPOCH_SQL} AS BIGINT) * 1000000),
+                  '%Y-%m-%d %H:%M:%S') AS window_end,
+         v.journey_ref, v.stop_ref, v.stop_name, v.destination, v.delay_s
+  FROM visits v JOIN marks m ON v.part = m.part AND v.off = m.off
+  WHERE m.watermark_ts IS NULL OR {_HOUR_END_EPOCH_SQL} > epoch(m.watermark_ts)
+), running AS (
+  SELECT *, max(delay_s) OVER (PARTITION BY window_start, window_end, journey_ref, stop_ref, stop_name, destination
+                               ORDER BY batch_id RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS running_max
+  FROM kept
+)
+SELECT DISTINCT batch_id, window_start, window_end, journey_ref, stop_ref, stop_name, destination,
+       running_max AS delay_s
+FROM running"""
+
+UPDATE_MODE_DELAYS_JOB_SQL = f"""
+SELECT window_start, window_end, journey_ref, stop_ref, stop_name, destination, delay_s
+FROM ({CHANGELOG_DELAY_JOB_SQL}) c"""

@@ -131,8 +131,15 @@ def _changelog_writer(table: str):
 
 
 def _one_batch_per_trigger(spark: SparkSession) -> None:
-    """Run no extra empty micro-batches, so batch ids count input batches only."""
+    """Batch ids count input batches only, and a batch drops rows behind its own watermark.
+
+    No extra empty micro-batches are run. With a single stateful operator the
+    watermark that drops late rows is the one the batch runs under (the greatest
+    record time of all earlier batches minus the delay) rather than the previous
+    batch's, which Spark uses only to support chains of stateful operators.
+    """
     spark.conf.set("spark.sql.streaming.noDataMicroBatches.enabled", "false")
+    spark.conf.set("spark.sql.streaming.statefulOperator.allowMultiple", "false")
 
 
 def start_changelog_job(visits: DataFrame, table: str, checkpoint: str,
