@@ -101,3 +101,7 @@ FROM cells c JOIN ranked r ON c.stop_name IS NOT DISTINCT FROM r.stop_name"""
 FILTER_HOURS_SQL = f"""
 SELECT * FROM ({COMPACT_DELAY_CHANGELOG_SQL}) h
 WHERE window_start IN ({", ".join(f"'{h}'" for h in PEAK_HOURS)})"""
+
+STATION_HOUR_MATRIX_SQL = f"""
+WITH cells AS ({AVG_DELAY_BY_STATION_HOUR_SQL})
+PIVOT cells ON window_start USING first(avg_delay) GROUP BY stop_name"""
