@@ -19,9 +19,23 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Give a scan at least one partition per core before CPU-heavy parsing.
+
+    A large input already has many splits and is left alone. A scan of fewer
+    splits than the cluster has cores (one small file, or one large file that
+    cannot be split) would parse all of its JSON in a few tasks, so its rows are
+    dealt round-robin over ``defaultParallelism`` partitions first. Used for the
+    feed, whose envelopes are large; the poll log's small bodies parse faster
+    where they are than after a shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+
+
 def feed_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Kafka records of the stop-monitoring topic (``key, value, topic, partition, offset, timestamp, ...``)."""
-    return read_table(spark, tables_dir, "feed_records")
+    return spread(read_table(spark, tables_dir, "feed_records"))
 
 
 def stop_responses(spark: SparkSession, tables_dir: str) -> DataFrame:
