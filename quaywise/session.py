@@ -31,7 +31,6 @@ def build_session(master: str = "local[*]", app_name: str = "quaywise",
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
-        .config("spark.sql.streaming.noDataMicroBatches.enabled", "false")
     )
     for key, value in (extra or {}).items():
         builder = builder.config(key, value)

@@ -130,29 +130,46 @@ def _changelog_writer(table: str):
     return write
 
 
-def _one_batch_per_trigger(spark: SparkSession) -> None:
-    """Batch ids count input batches only, and a batch drops rows behind its own watermark.
-
-    No extra empty micro-batches are run. With a single stateful operator the
-    watermark that drops late rows is the one the batch runs under (the greatest
-    record time of all earlier batches minus the delay) rather than the previous
-    batch's, which Spark uses only to support chains of stateful operators.
+# Settings of the update-mode changelog queries: batch ids count input batches only
+# (no extra empty micro-batches), and a batch drops rows behind its own watermark
+# (the greatest record time of all earlier batches minus the delay) rather than
+# the previous batch's, which Spark uses only to support chains of stateful
+# operators; these queries have a single one.
+CHANGELOG_SETTINGS = {
+    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
+    "spark.sql.streaming.statefulOperator.allowMultiple": "false",
+}
+
+
+def _start_with(spark: SparkSession, settings: dict, writer) -> StreamingQuery:
+    """Start ``writer`` under ``settings``, then restore the session's own values.
+
+    A streaming query copies the session configuration when it starts, so the
+    settings stay with the query without leaking into the caller's session.
     """
-    spark.conf.set("spark.sql.streaming.noDataMicroBatches.enabled", "false")
-    spark.conf.set("spark.sql.streaming.statefulOperator.allowMultiple", "false")
+    before = {k: spark.conf.get(k, None) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
+    try:
+        return writer.start()
+    finally:
+        for k, v in before.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
 
 
 def start_changelog_job(visits: DataFrame, table: str, checkpoint: str,
                         trigger: dict = DELAY_TRIGGER) -> StreamingQuery:
     """Update-mode hourly worst delays appended per micro-batch under its ``batch_id``.
 
-    Empty (no-data) micro-batches are turned off for the session, so every
-    ``batch_id`` is one input batch.
+    Runs under ``CHANGELOG_SETTINGS``, so every ``batch_id`` is one input batch.
     """
-    _one_batch_per_trigger(visits.sparkSession)
-    return (hourly_delay_stream(visits).writeStream.outputMode("update")
-            .foreachBatch(_changelog_writer(table))
-            .option("checkpointLocation", checkpoint).trigger(**trigger).start())
+    writer = (hourly_delay_stream(visits).writeStream.outputMode("update")
+              .foreachBatch(_changelog_writer(table))
+              .option("checkpointLocation", checkpoint).trigger(**trigger))
+    return _start_with(visits.sparkSession, CHANGELOG_SETTINGS, writer)
 
 
 def start_memory_snapshot(result: DataFrame, name: str, trigger: dict = DELAY_TRIGGER) -> StreamingQuery:
@@ -166,9 +183,9 @@ def start_memory_snapshot(result: DataFrame, name: str, trigger: dict = DELAY_TR
 
 def start_memory_changelog(visits: DataFrame, name: str, trigger: dict = DELAY_TRIGGER) -> StreamingQuery:
     """Update-mode hourly worst delays appended to the in-memory table ``name``."""
-    _one_batch_per_trigger(visits.sparkSession)
-    return (hourly_delay_stream(visits).writeStream.outputMode("update").format("memory")
-            .queryName(name).trigger(**trigger).start())
+    writer = (hourly_delay_stream(visits).writeStream.outputMode("update").format("memory")
+              .queryName(name).trigger(**trigger))
+    return _start_with(visits.sparkSession, CHANGELOG_SETTINGS, writer)
 
 
 def start_visits_ingest(messages: DataFrame, visits_path: str, quarantine_path: str, checkpoint_root: str,
@@ -215,10 +232,10 @@ def create_passage_changelog_table(spark: SparkSession, table: str, location: st
 def start_passage_changelog(visits: DataFrame, table: str, checkpoint: str,
                             trigger: dict = PASSAGE_TRIGGER) -> StreamingQuery:
     """Update-mode daily passage times appended per micro-batch under its ``batch_id``."""
-    _one_batch_per_trigger(visits.sparkSession)
-    return (daily_passage_stream(visits).writeStream.outputMode("update")
-            .foreachBatch(_changelog_writer(table))
-            .option("checkpointLocation", checkpoint).trigger(**trigger).start())
+    writer = (daily_passage_stream(visits).writeStream.outputMode("update")
+              .foreachBatch(_changelog_writer(table))
+              .option("checkpointLocation", checkpoint).trigger(**trigger))
+    return _start_with(visits.sparkSession, CHANGELOG_SETTINGS, writer)
 
 
 def compact_passage_changelog(changelog: DataFrame) -> DataFrame:
