@@ -350,3 +350,34 @@ FROM running"""
 UPDATE_MODE_DELAYS_JOB_SQL = f"""
 SELECT window_start, window_end, journey_ref, stop_ref, stop_name, destination, delay_s
 FROM ({CHANGELOG_DELAY_JOB_SQL}) c"""
+
+# Every scalar path of every JSON-object value, walked with a recursive query.
+INFER_FEED_SCHEMA_SQL = """
+WITH RECURSIVE docs AS (
+  SELECT decode(value)::JSON AS j FROM feed_records
+  WHERE value IS NOT NULL
+    AND CASE WHEN json_valid(decode(value)) THEN json_type(decode(value)) = 'OBJECT' ELSE false END
+), walk(path, node) AS (
+  SELECT '', j FROM docs
+  UNION ALL
+  SELECT c.path, c.child FROM walk w, LATERAL (
+    SELECT CASE WHEN w.path = '' THEN k ELSE w.path || '.' || k END AS path,
+           json_extract(w.node, '$."' || k || '"') AS child
+    FROM unnest(json_keys(w.node)) t(k) WHERE json_type(w.node) = 'OBJECT'
+    UNION ALL
+    SELECT w.path || '[]' AS path, e AS child
+    FROM unnest(json_extract(w.node, '$[*]')) t(e) WHERE json_type(w.node) = 'ARRAY'
+  ) c
+  WHERE json_type(w.node) IN ('OBJECT', 'ARRAY')
+), leaves AS (
+  SELECT path AS field_path,
+         CASE json_type(node) WHEN 'VARCHAR' THEN 'string' WHEN 'BOOLEAN' THEN 'boolean'
+              WHEN 'DOUBLE' THEN 'double' WHEN 'NULL' THEN NULL ELSE 'long' END AS kind
+  FROM walk WHERE json_type(node) NOT IN ('OBJECT', 'ARRAY')
+)
+SELECT field_path,
+       CASE WHEN count(DISTINCT kind) = 1 THEN min(kind)
+            WHEN count(DISTINCT kind) = 2 AND min(kind) = 'double' AND max(kind) = 'long' THEN 'double'
+            ELSE 'string' END AS json_type
+FROM leaves GROUP BY field_path
+"""
