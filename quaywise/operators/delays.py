@@ -1,9 +1,10 @@
 """Hourly worst departure delays and their changelog.
 
 ``hourly_max_delay`` groups visits by the tumbling UTC hour of their ingest time
-plus journey, stop id, stop name and headsign and keeps the greatest delay. It
-uses ``window()`` so the very same expression drives the streaming job, where
-the window's end is what the watermark compares against. ``max`` is
+plus journey, stop id, stop name and headsign and keeps the greatest delay. In
+batch the hour is an epoch-second bucket; the streaming job groups by
+``window()`` instead (``hourly_max_delay_windowed``), whose end is what the
+watermark compares against, and both give the same bounds. ``max`` is
 associative, commutative and idempotent, so Spark folds repeated polls in the
 map-side partial aggregate before the shuffle and repeated or reordered input
 cannot change the answer; a hot stop (the hub) costs no more than any other.

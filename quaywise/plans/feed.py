@@ -121,12 +121,6 @@ def prediction_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     return delays.prediction_coverage(visits(spark, tables_dir))
 
 
-def hourly_delays_and_passages(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
-    """Both published aggregates from one parsed scan of the feed."""
-    v = visits(spark, tables_dir)
-    return delays.hourly_max_delay(v), positions.passage_times(v)
-
-
 # Reference SQL (DuckDB dialect) over the tables registered as views under their
 # names. It parses the JSON with DuckDB's own functions, independently of Spark,
 # and states what the queries above return.
