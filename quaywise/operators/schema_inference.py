@@ -1,7 +1,7 @@
 """Derive the feed's schema from the messages themselves.
 
 Each message is walked once, inside the tasks, by a small JSON walker run
-through ``mapInPandas`` (Arrow batches, not rows): it emits the distinct
+through ``mapInArrow`` (Arrow batches, not rows): it emits the distinct
 ``(field_path, kind)`` pairs of its batch. Spark then merges the pairs across the
 whole topic with a two-level aggregation, so only a handful of rows per batch
 ever leave a task. Spark's own ``spark.read.json`` inference is not used because
@@ -19,7 +19,7 @@ import json
 import sys
 from collections.abc import Iterator
 
-import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -70,13 +70,15 @@ def json_paths(text: bytes | str | None) -> set:
     return out
 
 
-def _pairs_of_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _pairs_of_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         seen: set = set()
-        for text in batch["value"]:
+        for text in batch.column(0).to_pylist():
             seen |= json_paths(text)
-        yield pd.DataFrame(sorted(seen, key=lambda p: (p[0], p[1] or "")),
-                           columns=["field_path", "kind"])
+        pairs = sorted(seen, key=lambda p: (p[0], p[1] or ""))
+        yield pa.RecordBatch.from_arrays(
+            [pa.array([p for p, _ in pairs], pa.string()), pa.array([k for _, k in pairs], pa.string())],
+            names=["field_path", "kind"])
 
 
 def infer_feed_schema(records: DataFrame) -> DataFrame:
@@ -85,7 +87,7 @@ def infer_feed_schema(records: DataFrame) -> DataFrame:
     json_type is the single kind seen; ``double`` when long and double mix;
     ``string`` for any other mix or when only nulls were seen.
     """
-    pairs = records.select("value").mapInPandas(_pairs_of_batches, _PAIRS_SCHEMA).distinct()
+    pairs = records.select("value").mapInArrow(_pairs_of_batches, _PAIRS_SCHEMA).distinct()
     kinds = pairs.groupBy("field_path").agg(
         F.array_sort(F.collect_set("kind")).alias("kinds"))
     json_type = (F.when(F.size("kinds") == 1, F.col("kinds")[0])
@@ -94,6 +96,6 @@ def infer_feed_schema(records: DataFrame) -> DataFrame:
     return kinds.select("field_path", json_type.alias("json_type"))
 
 
-# Ship the walker to the Python workers by value, so executors need only pandas
+# Ship the walker to the Python workers by value, so executors need only pyarrow
 # and the standard library, not this package on their path.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

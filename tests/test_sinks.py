@@ -23,3 +23,23 @@ def test_delimited_round_trip_and_overwrite(spark):
     comment = [r for r in spark.sql("DESCRIBE TABLE EXTENDED roundtrip_passages").collect()
                if r.col_name == "Comment"]
     assert comment and comment[0].data_type == "test table"
+
+
+def test_published_tables_equal_their_queries(spark, odd):
+    from quaywise.plans import feed, publish
+
+    for published, query in [(publish.publish_delay_table(spark, odd), feed.hourly_max_delay(spark, odd)),
+                             (publish.publish_passage_table(spark, odd), feed.passage_times(spark, odd))]:
+        assert published.columns == query.columns
+        assert published.exceptAll(query).count() == 0 and query.exceptAll(published).count() == 0
+
+
+def test_flatten_job_rerun_replaces_the_table(spark, odd):
+    from quaywise.plans import feed, publish
+
+    publish.flatten_feed_job(spark, odd)
+    again = publish.flatten_feed_job(spark, odd)
+    visits = feed.visits(spark, odd)
+    assert again.exceptAll(visits).count() == 0 and visits.exceptAll(again).count() == 0
+    reasons = {r.reason for r in spark.table("feed_quarantine").collect()}
+    assert reasons and reasons <= {"null_value", "malformed", "no_data", "no_visits"}
