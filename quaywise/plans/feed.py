@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quaywise.operators import delays, flatten, lateness, positions, reports, schema_inference
+from quaywise.operators import delays, flatten, journeys, lateness, positions, reports, schema_inference
 from quaywise.operators.lineage import materialize
 from quaywise.operators.watch import restrict_to_stops
 from quaywise.sources import tables
@@ -111,6 +111,11 @@ def watched_hourly_delays(spark: SparkSession, tables_dir: str) -> DataFrame:
     return delays.hourly_max_delay(watched_visits(spark, tables_dir))
 
 
+def delay_along_journey(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Delay gained or recovered on each leg of each journey, stops in timetable order."""
+    return journeys.delay_along_journey(visits(spark, tables_dir))
+
+
 def station_hour_matrix(spark: SparkSession, tables_dir: str, hours: list[str] | None = None) -> DataFrame:
     """Crosstab of mean worst delay: stations as rows, hours as columns."""
     return reports.station_hour_matrix(feed_station_hour_delays(spark, tables_dir), hours)
@@ -375,3 +380,17 @@ SELECT field_path,
             ELSE 'string' END AS json_type
 FROM leaves GROUP BY field_path
 """
+
+DELAY_ALONG_JOURNEY_SQL = FEED_VISITS_CTE + """, stops AS (
+  SELECT journey_ref, stop_name, min(aimed_departure_s) AS aimed_departure_s, max(delay_s) AS delay_s
+  FROM visits WHERE journey_ref IS NOT NULL AND aimed_departure_s IS NOT NULL GROUP BY ALL
+), ordered AS (
+  SELECT *, lead(stop_name) OVER w AS to_stop, lead(aimed_departure_s) OVER w AS to_aimed,
+         lead(delay_s) OVER w AS to_delay, row_number() OVER w AS n, count(*) OVER (PARTITION BY journey_ref) AS c
+  FROM stops
+  WINDOW w AS (PARTITION BY journey_ref ORDER BY aimed_departure_s, stop_name NULLS LAST)
+)
+SELECT journey_ref, stop_name AS from_stop, to_stop, aimed_departure_s AS from_aimed_departure_s,
+       to_aimed AS to_aimed_departure_s, delay_s AS from_delay_s, to_delay AS to_delay_s,
+       to_delay - delay_s AS delay_change_s
+FROM ordered WHERE n < c"""

@@ -74,3 +74,16 @@ def test_station_hour_matrix_pivots_cells(spark):
     assert sorted(map(tuple, grid.collect()), key=str) == sorted(
         [("A", 1.0, 2.0), ("B", None, None), (None, 4.0, None)], key=str)
     assert station_hour_matrix(cells, ["h2"]).columns == ["stop_name", "h2"]
+
+
+def test_delay_along_journey_pairs_consecutive_stops(spark):
+    from quaywise.operators.journeys import delay_along_journey
+
+    # Made-up visits: (journey, stop, aimed departure, delay); K's last stop has no aimed time.
+    rows = [("J", "A", 100, 10), ("J", "A", 100, 30), ("J", "B", 200, 5), ("J", "C", 300, None),
+            ("K", "X", 50, 0), ("K", "Y", 60, 20), ("K", "Z", None, 99), (None, "Q", 10, 1)]
+    visits = spark.createDataFrame(
+        [(j, s, s, "D", ts("2026-03-09T08:00:00"), a, None, None, d) for j, s, a, d in rows], VISITS)
+    got = sorted(tuple(r) for r in delay_along_journey(visits).collect())
+    assert got == [("J", "A", "B", 100, 200, 30, 5, -25), ("J", "B", "C", 200, 300, 5, None, None),
+                   ("K", "X", "Y", 50, 60, 0, 20, 20)]
