@@ -38,6 +38,24 @@ def passage_times(visits: DataFrame) -> DataFrame:
             .select(*PASSAGE_COLUMNS))
 
 
+def prediction_spread(visits: DataFrame) -> DataFrame:
+    """How much the predicted departure moved per (journey, stop name, headsign).
+
+    Columns: journey_ref, stop_name, destination, observations (visits seen),
+    predictions (distinct predicted departures), earliest_departure_s,
+    latest_departure_s, spread_s (latest minus earliest). ``passage_times`` keeps
+    only the greatest prediction; this shows how far the others were from it.
+    The distinct count is planned as two aggregations whose first shuffle is
+    keyed by the prediction value as well, so a hot key is spread out.
+    """
+    return (visits.groupBy(*PASSAGE_KEYS)
+            .agg(F.count(F.lit(1)).alias("observations"),
+                 F.countDistinct(DEP).alias("predictions"),
+                 F.min(DEP).alias("earliest_departure_s"),
+                 F.max(DEP).alias("latest_departure_s"))
+            .withColumn("spread_s", F.col("latest_departure_s") - F.col("earliest_departure_s")))
+
+
 def last_departure(passages: DataFrame, as_of_s: int) -> DataFrame:
     """Greatest predicted departure strictly before ``as_of_s`` per journey (NULL journey included)."""
     return (passages.where(F.col(DEP) < F.lit(as_of_s))

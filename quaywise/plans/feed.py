@@ -111,6 +111,11 @@ def watched_hourly_delays(spark: SparkSession, tables_dir: str) -> DataFrame:
     return delays.hourly_max_delay(watched_visits(spark, tables_dir))
 
 
+def prediction_spread(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much each journey's predicted departure at each stop moved across polls."""
+    return positions.prediction_spread(visits(spark, tables_dir))
+
+
 def delay_along_journey(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Delay gained or recovered on each leg of each journey, stops in timetable order."""
     return journeys.delay_along_journey(visits(spark, tables_dir))
@@ -394,3 +399,10 @@ SELECT journey_ref, stop_name AS from_stop, to_stop, aimed_departure_s AS from_a
        to_aimed AS to_aimed_departure_s, delay_s AS from_delay_s, to_delay AS to_delay_s,
        to_delay - delay_s AS delay_change_s
 FROM ordered WHERE n < c"""
+
+PREDICTION_SPREAD_SQL = FEED_VISITS_CTE + """
+SELECT journey_ref, stop_name, destination, count(*) AS observations,
+       count(DISTINCT expected_departure_s) AS predictions,
+       min(expected_departure_s) AS earliest_departure_s, max(expected_departure_s) AS latest_departure_s,
+       max(expected_departure_s) - min(expected_departure_s) AS spread_s
+FROM visits GROUP BY ALL"""
