@@ -24,9 +24,19 @@ DELAYS_COMMENT = "Worst departure delay per ingest hour, journey, stop id, stop
 PASSAGES_COMMENT = "Greatest predicted departure and arrival per journey, stop name and headsign"
 
 
-def publish_table(spark: SparkSession, df: DataFrame, table: str, schema, comment: str) -> DataFrame:
-    """Create the delimited table if absent, replace its contents with ``df``, read it back."""
-    catalog.create_delimited_table(spark, table, schema, new_job_dir(spark, table), comment)
+def publish_table(spark: SparkSession, df: DataFrame, table: str, schema, comment: str,
+                  layout: str = "delimited") -> DataFrame:
+    """Create the table if absent, replace its contents with ``df`` by position, read it back.
+
+    ``layout="delimited"`` is the comma-separated text that reporting tools read;
+    ``layout="parquet"`` is the columnar choice for large results (pruning and
+    predicate pushdown for readers), with the same columns and semantics.
+    """
+    location = new_job_dir(spark, table)
+    if layout == "parquet":
+        catalog.create_managed_table(spark, table, schema, comment, location=location)
+    else:
+        catalog.create_delimited_table(spark, table, schema, location, comment)
     catalog.publish_snapshot(df, table)
     return catalog.scan_table(spark, table)
 

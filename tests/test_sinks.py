@@ -43,3 +43,12 @@ def test_flatten_job_rerun_replaces_the_table(spark, odd):
     assert again.exceptAll(visits).count() == 0 and visits.exceptAll(again).count() == 0
     reasons = {r.reason for r in spark.table("feed_quarantine").collect()}
     assert reasons and reasons <= {"null_value", "malformed", "no_data", "no_visits"}
+
+
+def test_parquet_layout_round_trip(spark, odd):
+    from quaywise.plans import feed, publish
+    from quaywise.sources.schema import PASSAGES
+
+    passages = feed.passage_times(spark, odd)
+    back = publish.publish_table(spark, passages, "passages_parquet_test", PASSAGES, "test", layout="parquet")
+    assert back.exceptAll(passages).count() == 0 and passages.exceptAll(back).count() == 0
