@@ -96,27 +96,30 @@ def compare_groups(rows: DataFrame, compare: Callable[[list, list], np.ndarray],
     return cells.mapInArrow(run, "id long, reached long, links long")
 
 
-def components(edges: DataFrame, name: str, most_rounds: int = 60) -> DataFrame:
+def _is_star_forest(edges: DataFrame) -> bool:
+    """Whether every node either has one edge to a root or is a root itself."""
+    ends = edges.select("id", F.lit(1).alias("out"), F.lit(0).alias("into")).unionByName(
+        edges.select(F.col("reached").alias("id"), F.lit(0).alias("out"), F.lit(1).alias("into")))
+    return ends.groupBy("id").agg(F.sum("out").alias("out"), F.max("into").alias("into")).where("out > 1 or out + into > 1").isEmpty()
+
+
+def components(edges: DataFrame, name: str) -> DataFrame:
     """Connected components of ``edges (id, reached)``: ``id, component`` with the smallest id.
 
-    Alternates two steps until nothing changes: every node's larger neighbours, then
-    its smaller ones, are linked to its smallest neighbour. Each step is a minimum per
-    node and a join, so a node with very many neighbours needs no task of its own.
+    Roots, which are the components' smallest ids, have no row. Until every component is
+    a star, each node's larger neighbours, then its smaller ones, are linked to its
+    smallest neighbour. Each step is a minimum per node and a join, so a node with very
+    many neighbours needs no task of its own.
     """
     stars = saved(edges.where("id != reached").select(F.greatest("id", "reached").alias("id"),
                                                       F.least("id", "reached").alias("reached")).distinct(), name)
-    before = None
-    for _ in range(most_rounds):
+    while not _is_star_forest(stars):
         both = stars.unionByName(stars.select(F.col("reached").alias("id"), F.col("id").alias("reached")))
         least = both.groupBy("id").agg(F.least("id", F.min("reached")).alias("least"))
-        large = both.where("reached > id").join(least, "id").select(F.col("reached").alias("id"), F.col("least").alias("reached"))
-        large = large.distinct()
+        large = both.where("reached > id").join(least, "id").select(
+            F.col("reached").alias("id"), F.col("least").alias("reached")).distinct()
         least = large.groupBy("id").agg(F.min("reached").alias("least"))
-        small = (large.join(least, "id").where("reached != least").select(F.col("reached").alias("id"), F.col("least").alias("reached"))
-                 .unionByName(least.withColumnRenamed("least", "reached")).distinct())
-        stars = saved(small, name)
-        state = stars.agg(F.count("*"), F.sum(F.xxhash64("id", "reached").cast("decimal(38,0)"))).first()
-        if state == before:
-            break
-        before = state
+        small = large.join(least, "id").where("reached != least").select(
+            F.col("reached").alias("id"), F.col("least").alias("reached"))
+        stars = saved(small.unionByName(least.withColumnRenamed("least", "reached")).distinct(), name)
     return stars.withColumnRenamed("reached", "component")

@@ -111,7 +111,7 @@ def link_vectors(vectors: DataFrame, cosine: float = 0.95, recall: float = 0.999
     schema = "grp long, id long, copies long, payload binary"
     bucketed = groups.mapInArrow(hashed, schema)
     ids = components(compare_groups(bucketed, near), "vector-links")
-    grouped = groups.join(ids.where("id != component").unionByName(
+    grouped = groups.join(ids.unionByName(
         ids.select(F.col("component").alias("id"), "component").distinct()), "id", "left")
 
     def unit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
