@@ -15,27 +15,42 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quaywise.functions.times import departure_delay, iso_to_epoch
-from quaywise.sources.schema import ENVELOPE, RESPONSE, VISIT_COLUMNS
+from quaywise.sources.schema import RESPONSE, VISIT_COLUMNS
+
+
+STRICT_JSON = {"allowSingleQuotes": "false"}
+
+
+def _only_object(text: Column, schema: str) -> Column:
+    """The text parsed as one JSON object, else NULL.
+
+    The parser stops at the end of the first object, so the text is read as a list:
+    whatever stands beside the object breaks the list or adds to it.
+    """
+    listed = F.from_json(F.concat(F.lit("["), text, F.lit("]")), f"array<{schema}>", STRICT_JSON)
+    # As the variable of a function the list is parsed once, though used twice.
+    return F.transform(F.array(listed), lambda found: F.when(F.array_size(found) == 1, found[0]))[0]
 
 
 def parse_envelopes(messages: DataFrame) -> Column:
-    """The ``data`` array of each message, parsed against the fixed envelope schema.
+    """The ``data`` array of each message: one JSON text per response.
 
-    Malformed, truncated, NULL or non-object values parse to NULL, never to an error.
+    The responses are parsed one by one, so an element of another shape costs none of
+    its neighbours. Anything but one JSON object gives NULL, never an error.
     """
-    return F.from_json(F.col("value"), ENVELOPE)["data"]
+    return _only_object(F.col("value"), "struct<data:array<string>>")["data"]
 
 
 def parse_response(body: Column | str) -> Column:
     """One single-stop response body parsed against the fixed response schema."""
     body = F.col(body) if isinstance(body, str) else body
-    return F.from_json(body, RESPONSE)
+    return F.from_json(body, RESPONSE, STRICT_JSON)
 
 
 def is_json_object(text: Column | str) -> Column:
     """True when the text is one valid JSON object (not an array, scalar or broken text)."""
     text = F.col(text) if isinstance(text, str) else text
-    return F.json_object_keys(text).isNotNull()
+    return F.coalesce(_only_object(text, "struct<data:string>").isNotNull(), F.lit(False))
 
 
 def _deliveries(response: Column) -> Column:
@@ -96,14 +111,14 @@ def flatten_visits(messages: DataFrame, carry: tuple[str, ...] = ()) -> DataFram
 
     Columns: journey_ref, stop_ref, stop_name, destination, ingest_ts,
     aimed_departure_s, expected_departure_s, expected_arrival_s, delay_s
-    (after any ``carry`` columns). The envelope is parsed inside the ``explode``
-    so the plan holds one ``from_json``; repeated records give repeated rows.
+    (after any ``carry`` columns). The envelope is split inside the first ``explode``
+    and each response parsed inside the next; repeated records give repeated rows.
     Works on streams: ``ingest_ts`` stays the same attribute, so a watermark set
     on the decoded records still applies to the visits.
     """
     responses = messages.select(*carry, F.explode(parse_envelopes(messages)).alias("response"),
                                 "ingest_ts")
-    return responses_to_visits(responses, carry=carry)
+    return responses_to_visits(responses, parse_response("response"), carry=carry)
 
 
 def flatten_responses(bodies: DataFrame, body: str = "body", ingest_ts: str = "ingest_ts") -> DataFrame:
@@ -117,8 +132,8 @@ def _visit_count_per_response(response: Column) -> Column:
 
     def per_visit(v: Column) -> Column:
         call = v["MonitoredVehicleJourney"]["MonitoredCall"]
-        return (F.coalesce(F.size(call["StopPointName"]), F.lit(0))
-                * F.coalesce(F.size(call["DestinationDisplay"]), F.lit(0)))
+        return (F.coalesce(F.array_size(call["StopPointName"]), F.lit(0))
+                * F.coalesce(F.array_size(call["DestinationDisplay"]), F.lit(0)))
 
     def per_delivery(d: Column) -> Column:
         return F.coalesce(F.aggregate(d["MonitoredStopVisit"], F.lit(0),
@@ -138,10 +153,10 @@ def quarantine_records(messages: DataFrame) -> DataFrame:
     """
     data = parse_envelopes(messages)
     visits = F.coalesce(F.aggregate(data, F.lit(0),
-                                    lambda acc, r: acc + _visit_count_per_response(r)), F.lit(0))
+                                    lambda acc, r: acc + _visit_count_per_response(parse_response(r))), F.lit(0))
     reason = (F.when(F.col("value").isNull(), F.lit("null_value"))
               .when(~is_json_object("value"), F.lit("malformed"))
-              .when(F.coalesce(F.size(data), F.lit(0)) == 0, F.lit("no_data"))
+              .when(F.coalesce(F.array_size(data), F.lit(0)) == 0, F.lit("no_data"))
               .when(visits == 0, F.lit("no_visits")))
     return (messages.select("partition", "offset", "ingest_ts", reason.alias("reason"))
             .where(F.col("reason").isNotNull()))
@@ -156,7 +171,8 @@ def feed_responses(messages: DataFrame) -> DataFrame:
     """
     exploded = messages.select(
         "partition", "offset", "ingest_ts",
-        F.posexplode(parse_envelopes(messages)).alias("response_index", "r"))
+        F.posexplode(parse_envelopes(messages)).alias("response_index", "text")
+    ).withColumn("r", parse_response("text"))
     delivery = F.col("r")["Siri"]["ServiceDelivery"]
     deliveries = delivery["StopMonitoringDelivery"]
     return exploded.select(
@@ -164,8 +180,8 @@ def feed_responses(messages: DataFrame) -> DataFrame:
         F.col("response_index").cast("int").alias("response_index"),
         delivery.isNull().alias("is_fault"),
         delivery["ResponseTimestamp"].alias("response_timestamp"),
-        F.coalesce(F.size(deliveries), F.lit(0)).cast("int").alias("delivery_count"),
+        F.coalesce(F.array_size(deliveries), F.lit(0)).cast("int").alias("delivery_count"),
         F.coalesce(F.aggregate(deliveries, F.lit(0),
-                               lambda acc, d: acc + F.coalesce(F.size(d["MonitoredStopVisit"]), F.lit(0))),
+                               lambda acc, d: acc + F.coalesce(F.array_size(d["MonitoredStopVisit"]), F.lit(0))),
                    F.lit(0)).cast("int").alias("visit_count"),
     )

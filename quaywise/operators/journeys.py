@@ -1,13 +1,13 @@
 """How a journey's delay changes from stop to stop.
 
-Per journey and stop name: the timetabled departure (earliest aimed departure
+Per journey and stop id, under the first of the stop's names: the timetabled departure (earliest aimed departure
 seen) and the worst departure delay seen. Stops of a journey are put in
 timetable order and each is paired with the next one, giving the delay gained
 or recovered on every leg.
 
 Pairing a row with its successor is usually ``lag``/``lead`` over a window
 partitioned by journey, which puts a whole journey in one task. Here every stop
-gets a global sequence number in (journey, aimed departure, name) order, with
+gets a global sequence number in (journey, aimed departure, stop id) order, with
 the distributed row numbering, and a stop is joined to the row numbered one
 higher of the same journey. The join keys are unique, so no journey, however
 long, lands in a single task.
@@ -32,10 +32,10 @@ def delay_along_journey(visits: DataFrame) -> DataFrame:
     worst delay minus this stop's, NULL when either is unknown.
     """
     stops = (visits.where(F.col("journey_ref").isNotNull() & F.col("aimed_departure_s").isNotNull())
-             .groupBy("journey_ref", "stop_name")
-             .agg(F.min("aimed_departure_s").alias("aimed_departure_s"), F.max("delay_s").alias("delay_s")))
+             .groupBy("journey_ref", "stop_ref")
+             .agg(F.min("stop_name").alias("stop_name"), F.min("aimed_departure_s").alias("aimed_departure_s"), F.max("delay_s").alias("delay_s")))
     seq = global_row_number(stops, [F.col("journey_ref").asc(), F.col("aimed_departure_s").asc(),
-                                    F.col("stop_name").asc_nulls_last()], "_seq")
+                                    F.col("stop_ref").asc_nulls_last()], "_seq")
     here = seq.select("journey_ref", "_seq", F.col("stop_name").alias("from_stop"),
                       F.col("aimed_departure_s").alias("from_aimed_departure_s"),
                       F.col("delay_s").alias("from_delay_s"))

@@ -55,18 +55,26 @@ def _walk(doc, out: set) -> None:
 
 
 def json_paths(text: bytes | str | None) -> set:
-    """The (path, kind) pairs of one message; empty unless it is a UTF-8 JSON object."""
+    """The (path, kind) pairs of one message; empty unless it is a UTF-8 JSON object.
+
+    Messages nested too deeply to read, or with field names that are no valid text, are
+    ignored as well.
+    """
     if text is None:
         return set()
     try:
         if isinstance(text, (bytes, bytearray)):
             text = bytes(text).decode("utf-8")
         doc = json.loads(text, parse_constant=_reject_constant)
-    except (UnicodeDecodeError, ValueError):
+    except (RecursionError, ValueError):
         return set()
     out: set = set()
     if isinstance(doc, dict):
         _walk(doc, out)
+    try:
+        "".join(path for path, _ in out).encode()
+    except UnicodeEncodeError:
+        return set()
     return out
 
 

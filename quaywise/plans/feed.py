@@ -387,13 +387,14 @@ FROM leaves GROUP BY field_path
 """
 
 DELAY_ALONG_JOURNEY_SQL = FEED_VISITS_CTE + """, stops AS (
-  SELECT journey_ref, stop_name, min(aimed_departure_s) AS aimed_departure_s, max(delay_s) AS delay_s
-  FROM visits WHERE journey_ref IS NOT NULL AND aimed_departure_s IS NOT NULL GROUP BY ALL
+  SELECT journey_ref, stop_ref, min(stop_name) AS stop_name, min(aimed_departure_s) AS aimed_departure_s,
+         max(delay_s) AS delay_s
+  FROM visits WHERE journey_ref IS NOT NULL AND aimed_departure_s IS NOT NULL GROUP BY journey_ref, stop_ref
 ), ordered AS (
   SELECT *, lead(stop_name) OVER w AS to_stop, lead(aimed_departure_s) OVER w AS to_aimed,
          lead(delay_s) OVER w AS to_delay, row_number() OVER w AS n, count(*) OVER (PARTITION BY journey_ref) AS c
   FROM stops
-  WINDOW w AS (PARTITION BY journey_ref ORDER BY aimed_departure_s, stop_name NULLS LAST)
+  WINDOW w AS (PARTITION BY journey_ref ORDER BY aimed_departure_s, stop_ref NULLS LAST)
 )
 SELECT journey_ref, stop_name AS from_stop, to_stop, aimed_departure_s AS from_aimed_departure_s,
        to_aimed AS to_aimed_departure_s, delay_s AS from_delay_s, to_delay AS to_delay_s,

@@ -1,7 +1,8 @@
 """Batch jobs that write durable tables: publishing, ingest, envelope packing, upserts.
 
 Every job writes under a fresh folder of the session's shared work folder
-(``spark.checkpoint.dir``) and returns what it wrote, read back from storage.
+(``spark.checkpoint.dir``) and returns what it wrote, read back from storage. Without a table name each run publishes
+under a new one, so results returned earlier stay as they were.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 
 from quaywise.operators import delays, polls
 from quaywise.plans import feed
-from quaywise.session import new_job_dir
+from quaywise.session import new_job_dir, new_table_name
 from quaywise.sources import catalog, tables
 from quaywise.sources.feed import write_messages
 from quaywise.sources.schema import HOURLY_COLUMNS, HOURLY_DELAYS, PASSAGES, VISIT_COLUMNS, VISITS
@@ -41,26 +42,28 @@ def publish_table(spark: SparkSession, df: DataFrame, table: str, schema, commen
     return catalog.scan_table(spark, table)
 
 
-def publish_delay_table(spark: SparkSession, tables_dir: str, table: str = DELAYS_TABLE) -> DataFrame:
+def publish_delay_table(spark: SparkSession, tables_dir: str, table: str | None = None) -> DataFrame:
     """Publish the current hourly delays of the feed into the delimited delays table."""
-    return publish_table(spark, feed.hourly_max_delay(spark, tables_dir), table, HOURLY_DELAYS,
+    return publish_table(spark, feed.hourly_max_delay(spark, tables_dir), table or new_table_name(DELAYS_TABLE), HOURLY_DELAYS,
                          DELAYS_COMMENT)
 
 
-def publish_passage_table(spark: SparkSession, tables_dir: str, table: str = PASSAGES_TABLE) -> DataFrame:
+def publish_passage_table(spark: SparkSession, tables_dir: str, table: str | None = None) -> DataFrame:
     """Publish the current passage times of the feed into the delimited passages table."""
-    return publish_table(spark, feed.passage_times(spark, tables_dir), table, PASSAGES,
+    return publish_table(spark, feed.passage_times(spark, tables_dir), table or new_table_name(PASSAGES_TABLE), PASSAGES,
                          PASSAGES_COMMENT)
 
 
-def flatten_feed_job(spark: SparkSession, tables_dir: str, visits_table: str = "feed_visits",
-                     quarantine_table: str = "feed_quarantine") -> DataFrame:
+def flatten_feed_job(spark: SparkSession, tables_dir: str, visits_table: str | None = None,
+                     quarantine_table: str | None = None) -> DataFrame:
     """Batch ingest: feed records -> visits table (replaced on rerun) + quarantine table.
 
     Malformed, NULL or empty messages never fail the job; records yielding no
     visit go to the quarantine table with their reason. Returns the visits table.
     """
     root = new_job_dir(spark, "flatten_feed")
+    visits_table = visits_table or new_table_name("feed_visits")
+    quarantine_table = quarantine_table or new_table_name("feed_quarantine")
     catalog.create_managed_table(spark, visits_table, VISITS, "Typed stop visits flattened from the feed",
                                  location=f"{root}/visits")
     quarantine_schema = "partition int, offset bigint, ingest_ts timestamp, reason string"

@@ -8,7 +8,6 @@ private scratch folder, which is what tests and single-machine runs use.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -57,11 +56,11 @@ def shared_work_dir(spark: SparkSession) -> str:
 
 
 def new_job_dir(spark: SparkSession, job: str) -> str:
-    """A fresh folder under the shared work folder for one run of ``job``."""
+    """Path of a fresh folder under the shared work folder for one run of ``job``; writers create it."""
     root = shared_work_dir(spark)
-    path = f"{root}/{job}/{uuid.uuid4().hex}"
-    if path.startswith("file:"):
-        os.makedirs(path[len("file:"):], exist_ok=True)
-    elif "://" not in path:
-        os.makedirs(path, exist_ok=True)
-    return path
+    return f"{root}/{job}/{uuid.uuid4().hex}"
+
+
+def new_table_name(base: str) -> str:
+    """A table name no other run uses, so that a result returned earlier keeps its rows."""
+    return f"{base}_{uuid.uuid4().hex[:12]}"

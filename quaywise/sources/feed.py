@@ -17,11 +17,12 @@ from quaywise.sources.schema import FEED_RECORDS
 def decode_messages(raw: DataFrame, keep_position: bool = False) -> DataFrame:
     """Kafka records -> ``(value string, ingest_ts timestamp)``.
 
-    The value is decoded as UTF-8 text and the record's create time becomes the
-    ingest time. ``keep_position`` also keeps ``partition`` and ``offset``, which
+    The value is decoded as UTF-8 text, or as empty text if it is not UTF-8, and the
+    record's create time becomes the ingest time. ``keep_position`` also keeps ``partition`` and ``offset``, which
     identify a record.
     """
-    cols: list[Column] = [F.col("value").cast("string").alias("value"),
+    text = F.col("value").cast("string")
+    cols: list[Column] = [F.when(F.is_valid_utf8(text) | text.isNull(), text).otherwise("").alias("value"),
                           F.col("timestamp").cast("timestamp").alias("ingest_ts")]
     if keep_position:
         cols = [F.col("partition"), F.col("offset"), *cols]

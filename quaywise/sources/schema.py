@@ -46,9 +46,6 @@ RESPONSE = T.StructType([
     ])),
 ])
 
-# A Kafka message: ``{"data": [response, ...]}``, one response per polled stop.
-ENVELOPE = T.StructType([T.StructField("data", T.ArrayType(RESPONSE))])
-
 # Raw Kafka records, as the Kafka source delivers them.
 FEED_RECORDS = T.StructType([
     T.StructField("key", T.BinaryType()),
@@ -111,7 +108,7 @@ def schema_from_sample(spark: SparkSession, path: str) -> T.StructType:
     """Schema inferred once from a multi-line JSON sample message, to parse a stream with.
 
     Fields the sample lacks are skipped by the parser and fields a message lacks
-    come back NULL. The narrow ``ENVELOPE`` above is the default because it keeps
+    come back NULL. The narrow ``RESPONSE`` above is the default because it keeps
     parsing to the leaves the analysis reads.
     """
     return spark.read.json(path, multiLine=True).schema

@@ -104,6 +104,9 @@ def await_all(queries: list[StreamingQuery], poll_s: int = 1) -> None:
                     raise q.exception()
             running = [q for q in queries if q.isActive]
             if not running:
+                for q in queries:
+                    if q.exception() is not None:
+                        raise q.exception()
                 return
             running[0].awaitTermination(poll_s)
     finally:

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quaywise.operators.flatten import flatten_visits
 from quaywise.plans.publish import PASSAGES_COMMENT, DELAYS_COMMENT
-from quaywise.session import new_job_dir
+from quaywise.session import new_job_dir, new_table_name
 from quaywise.sources import catalog, tables
 from quaywise.sources.schema import HOURLY_COLUMNS, HOURLY_DELAYS, PASSAGE_COLUMNS, PASSAGES, VISIT_COLUMNS
 from quaywise.streaming import jobs
@@ -20,21 +20,30 @@ from quaywise.streaming import jobs
 REPLAY = {"availableNow": True}
 
 
-def feed_source_options() -> dict:
-    """File-stream options selecting the feed records of a tables folder."""
-    return {"pathGlobFilter": "feed_records.parquet", "recursiveFileLookup": "false"}
+def feed_source(spark: SparkSession, tables_dir: str) -> tuple[str, dict]:
+    """Path and file-stream options that select the feed records of a tables folder.
+
+    A dataset of part files is a folder and streamed as such. A single file can not be
+    named as a stream's source, so its folder is, with a filter for the file.
+    """
+    path = spark._jvm.org.apache.hadoop.fs.Path(tables.table_path(tables_dir, "feed_records"))
+    if path.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(path).isDirectory():
+        return tables.table_path(tables_dir, "feed_records"), {}
+    return tables_dir, {"pathGlobFilter": "feed_records.parquet", "recursiveFileLookup": "false"}
 
 
 def feed_visit_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Visits of the folder's feed records, as a stream with the 10-second watermark."""
-    return flatten_visits(jobs.feed_messages(spark, tables_dir, feed_source_options()))
+    return flatten_visits(jobs.feed_messages(spark, *feed_source(spark, tables_dir)))
 
 
-def run_live_jobs(spark: SparkSession, tables_dir: str, delays_table: str = "live_hourly_delays",
-                  passages_table: str = "live_passages", checkpoint_root: str | None = None,
+def run_live_jobs(spark: SparkSession, tables_dir: str, delays_table: str | None = None,
+                  passages_table: str | None = None, checkpoint_root: str | None = None,
                   trigger: dict = REPLAY) -> tuple[str, str]:
     """Run both live branches over the folder's feed; return the two published table names."""
     root = checkpoint_root or new_job_dir(spark, "live_jobs")
+    delays_table = delays_table or new_table_name("live_hourly_delays")
+    passages_table = passages_table or new_table_name("live_passages")
     catalog.create_delimited_table(spark, delays_table, HOURLY_DELAYS, f"{root}/{delays_table}",
                                    DELAYS_COMMENT)
     catalog.create_delimited_table(spark, passages_table, PASSAGES, f"{root}/{passages_table}",
@@ -58,9 +67,10 @@ def live_passage_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stream_watched_delays(spark: SparkSession, tables_dir: str,
-                          table: str = "watched_hourly_delays") -> DataFrame:
+                          table: str | None = None) -> DataFrame:
     """Live hourly worst delays at watched stops; returns the published table."""
     root = new_job_dir(spark, "watched_delays")
+    table = table or new_table_name("watched_hourly_delays")
     catalog.create_delimited_table(spark, table, HOURLY_DELAYS, f"{root}/{table}", DELAYS_COMMENT)
     query = jobs.start_watched_delays(feed_visit_stream(spark, tables_dir),
                                       tables.watch_stops(spark, tables_dir), table,
@@ -78,7 +88,7 @@ def stream_visits_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     root = new_job_dir(spark, "visits_ingest")
     for _ in range(2):
-        messages = jobs.feed_messages(spark, tables_dir, feed_source_options(), watermark=None,
+        messages = jobs.feed_messages(spark, *feed_source(spark, tables_dir), watermark=None,
                                       keep_position=True)
         jobs.await_all(jobs.start_visits_ingest(messages, f"{root}/visits", f"{root}/quarantine",
                                                 f"{root}/checkpoints", REPLAY))

@@ -17,9 +17,10 @@ def _plan(df) -> str:
 
 @pytest.mark.parametrize("query", [feed.flatten_visits, feed.hourly_max_delay, feed.passage_times,
                                    feed.feed_station_hour_delays, polls.response_hourly_delays])
-def test_feed_parsed_once_without_python(spark, sf001, query):
+def test_each_text_parsed_once_without_python(spark, sf001, query):
     physical = _plan(query(spark, sf001)).split("== Physical Plan ==")[1]
-    assert physical.count("from_json(") == 1
+    steps = [line for line in physical.splitlines() if "FileScan" not in line]  # a scan repeats the filter above it
+    assert "".join(steps).count("from_json(") == 2  # the message or body as one object, then each response
     assert "BatchEvalPython" not in physical and "ArrowEvalPython" not in physical
 
 

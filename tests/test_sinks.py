@@ -37,8 +37,9 @@ def test_published_tables_equal_their_queries(spark, odd):
 def test_flatten_job_rerun_replaces_the_table(spark, odd):
     from quaywise.plans import feed, publish
 
-    publish.flatten_feed_job(spark, odd)
-    again = publish.flatten_feed_job(spark, odd)
+    tables = {"visits_table": "feed_visits", "quarantine_table": "feed_quarantine"}
+    publish.flatten_feed_job(spark, odd, **tables)
+    again = publish.flatten_feed_job(spark, odd, **tables)
     visits = feed.visits(spark, odd)
     assert again.exceptAll(visits).count() == 0 and visits.exceptAll(again).count() == 0
     reasons = {r.reason for r in spark.table("feed_quarantine").collect()}
