@@ -13,7 +13,6 @@ one row per source and length.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -126,9 +125,6 @@ def mix(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, share: float = 1.
     lengths = sizes.groupBy("source", "size", "part").agg(F.count("*").alias("docs"))
     rated = balance(lengths, targets, most=float(most))
 
-    def rounded(_, cells: pd.DataFrame) -> pd.DataFrame:
-        return whole_copies(cells, most)
-
     cell = ["source", "size", "part"]
     taken = rated.groupBy("source").applyInPandas(
         lambda cells: whole_copies(cells, most), "source string, size long, part int, docs long, copies long")
