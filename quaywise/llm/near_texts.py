@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from functools import partial
 from zlib import crc32
 
 import numpy as np
@@ -50,6 +51,38 @@ def signature(runs: np.ndarray) -> np.ndarray:
     return (least >> np.uint64(40)).astype(np.uint16)
 
 
+def overlap(left: list[bytes], right: list[bytes], similarity: float, most: int = 1 << 20) -> np.ndarray:
+    """Which pairs of sets, given as sorted hashes, have at least this Jaccard similarity.
+
+    Common hashes are counted one range of hash values after another, each holding about ``most``
+    entries of all sets together, so that memory does not grow with the length of the texts.
+    """
+    sets = [np.frombuffer(s, np.uint64) for s in (*left, *right)]
+    sizes = np.array([len(s) for s in sets])
+    ranges = int(sizes.sum()) // most + 1
+    edges = np.arange(1, ranges, dtype=np.uint64) * np.uint64(((1 << 64) - 1) // ranges)
+    cuts = np.stack([np.r_[0, np.searchsorted(s, edges), len(s)] for s in sets], axis=1)
+    common = np.zeros((len(left), len(right)), np.float32)
+    width = max(256, (1 << 22) // len(sets))
+    for start, end in zip(cuts[:-1], cuts[1:]):
+        if (start == end).all():
+            continue
+        owner = np.repeat(np.arange(len(sets)), end - start)
+        run = np.concatenate([s[i:j] for s, i, j in zip(sets, start, end)])
+        order = np.argsort(run, kind="stable")
+        owner, run = owner[order], run[order]
+        fresh = np.r_[True, run[1:] != run[:-1], True]
+        shared = ~(fresh[:-1] & fresh[1:])
+        column, owner = np.cumsum(fresh[:-1] & shared)[shared] - 1, owner[shared]
+        for first in range(0, int(column[-1]) + 1 if len(column) else 0, width):
+            i, j = np.searchsorted(column, [first, first + width])
+            has = np.zeros((len(sets), width), np.float32)
+            has[owner[i:j], column[i:j] - first] = 1
+            common += has[:len(left)] @ has[len(left):].T
+    union = sizes[:len(left), None] + sizes[len(left):] - common
+    return common >= similarity * union - 1e-3
+
+
 def prefix_length(similarity: float, recall: float, trees: int = TREES, label: int = LABEL) -> int:
     """Longest prefix at which a pair of this similarity matches in some trie with the target recall."""
     length = label
@@ -111,29 +144,10 @@ def link_texts(docs: DataFrame, similarity: float = 0.8, recall: float = 0.999)
             sets = pa.array([shingles(text.as_py()).tobytes() for text in batch["text"]], pa.binary())
             yield pa.RecordBatch.from_arrays([batch["grp"], batch["id"], batch["copies"], sets], ["grp", "id", "copies", "payload"])
 
-    def overlap(left: list[bytes], right: list[bytes]) -> np.ndarray:
-        sets = [np.frombuffer(s, np.uint64) for s in (*left, *right)]
-        sizes = np.array([len(s) for s in sets])
-        owner = np.repeat(np.arange(len(sets)), sizes)
-        _, run, n = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
-        owner, run = owner[n[run] > 1], run[n[run] > 1]
-        order = np.argsort(run, kind="stable")
-        owner, run = owner[order], run[order]
-        column = np.cumsum(np.r_[False, run[1:] != run[:-1]]) if len(run) else run
-        common = np.zeros((len(left), len(right)), np.float32)
-        width = max(256, (1 << 24) // len(sets))
-        for first in range(0, int(column[-1]) + 1 if len(column) else 0, width):
-            start, end = np.searchsorted(column, [first, first + width])
-            has = np.zeros((len(sets), width), np.float32)
-            has[owner[start:end], column[start:end] - first] = 1
-            common += has[:len(left)] @ has[len(left):].T
-        union = sizes[:len(left), None] + sizes[len(left):] - common
-        return common >= similarity * union - 1e-3
-
     texts = docs.select(F.col("doc_id").alias("id"), "text").join(
         families.join(classes.select("id", "copies"), "id").withColumnRenamed("component", "grp"), "id").dropDuplicates(["id"])
     members = texts.select("grp", "id", "copies", "text").mapInArrow(runs, "grp long, id long, copies long, payload binary")
-    exact = saved(compare_groups(members, overlap, block=256), "text-links")
+    exact = saved(compare_groups(members, partial(overlap, similarity=similarity), block=256), "text-links")
     links = exact.groupBy("id").agg(F.sum("links").alias("links"))
     linked = classes.select("content", "id", "copies").join(links, "id", "left").join(components(exact, "components"), "id", "left")
     return (signed.join(linked, "content", "left")

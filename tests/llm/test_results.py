@@ -160,3 +160,13 @@ def test_boosted_trees_and_their_sql_agree(spark):
     rows = spark.createDataFrame([(r,) for r in x[:50].tolist()], "f array<int>").selectExpr(model.sql("f")).collect()
     assert np.allclose([r[0] for r in rows], model.margins(x[:50]), atol=1e-4)
     assert ((model.margins(x) > 0) == (x[:, 0] > 4)).all()
+
+
+def test_overlap_equals_set_arithmetic_however_the_hashes_are_cut():
+    rng = np.random.default_rng(1)
+    pool = rng.integers(0, (1 << 64) - 1, 60, dtype=np.uint64)
+    for most in (1 << 20, 50, 7):
+        left, right = ([np.unique(rng.choice(pool, rng.integers(1, 60))) for _ in range(n)] for n in (8, 5))
+        expected = [[len({*a} & {*b}) >= 0.5 * len({*a} | {*b}) for b in right] for a in left]
+        got = near_texts.overlap([x.tobytes() for x in left], [x.tobytes() for x in right], 0.5, most)
+        assert got.tolist() == expected
