@@ -11,11 +11,12 @@ from __future__ import annotations
 
 import base64
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import pyarrow as pa
 import regex
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -102,40 +103,57 @@ def piece_cache(vocabulary: bytes) -> PieceCache:
     return PieceCache(vocabulary)
 
 
-def encode_documents(docs: DataFrame, ranks_path: str) -> DataFrame:
-    """``doc_id, ids binary`` per row: token ids as little-endian unsigned 32-bit integers.
-
-    A NULL or empty text has no ids. Rows are handled one by one: NULL or repeated ids
-    and repeated rows come out as they went in, an empty table gives an empty one.
-    """
-    vocabulary = docs.sparkSession.sparkContext.broadcast(open(ranks_path, "rb").read())
-
+def encoder(vocabulary: Broadcast) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Turns batches of ``doc_id, text`` into ``doc_id, ids``."""
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         cache, pieces = piece_cache(vocabulary.value), regex.compile(SPLIT_PATTERN)
         for batch in batches:
             ids = [b"".join(map(cache.__getitem__, pieces.findall(text.as_py() or ""))) for text in batch["text"]]
             yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(ids, pa.binary())], ["doc_id", "ids"])
 
-    return docs.select("doc_id", "text").mapInArrow(encode, "doc_id long, ids binary")
+    return encode
 
 
-def decode_ids(encoded: DataFrame, ranks_path: str) -> DataFrame:
-    """``encoded`` with ``decoded binary``: the bytes that the ids stand for."""
-    vocabulary = encoded.sparkSession.sparkContext.broadcast(open(ranks_path, "rb").read())
-    schema = encoded.select("*", F.lit(b"").alias("decoded")).schema
-
+def decoder(vocabulary: Broadcast) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Adds ``decoded``, the bytes that ``ids`` stand for, to batches."""
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokens = {rank: token for token, rank in read_ranks(vocabulary.value).items()}
         for batch in batches:
             texts = [b"".join(map(tokens.__getitem__, memoryview(ids.as_buffer()).cast("I"))) for ids in batch["ids"]]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.binary())], schema.names)
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.binary())], [*batch.schema.names, "decoded"])
+
+    return decode
+
+
+def share_vocabulary(spark: SparkSession, ranks_path: str) -> Broadcast:
+    return spark.sparkContext.broadcast(open(ranks_path, "rb").read())
 
-    return encoded.mapInArrow(decode, schema)
+
+def encode_documents(docs: DataFrame, ranks_path: str) -> DataFrame:
+    """``doc_id, ids binary`` per row: token ids as little-endian unsigned 32-bit integers.
+
+    A NULL or empty text has no ids. Rows are handled one by one: NULL or repeated ids
+    and repeated rows come out as they went in, an empty table gives an empty one.
+    """
+    encode = encoder(share_vocabulary(docs.sparkSession, ranks_path))
+    return docs.select("doc_id", "text").mapInArrow(encode, "doc_id long, ids binary")
+
+
+def decode_ids(encoded: DataFrame, ranks_path: str) -> DataFrame:
+    """``encoded`` with ``decoded binary``: the bytes that the ids stand for."""
+    schema = encoded.select("*", F.lit(b"").alias("decoded")).schema
+    return encoded.mapInArrow(decoder(share_vocabulary(encoded.sparkSession, ranks_path)), schema)
 
 
 def tokenize(docs: DataFrame, ranks_path: str) -> DataFrame:
-    """Token ids of each text and the text decoded from them: ``doc_id, ids, decoded``."""
-    return decode_ids(encode_documents(docs, ranks_path), ranks_path)
+    """Token ids of each text and the text decoded from them: ``doc_id, ids, decoded``.
+
+    One worker does both, so that an executor keeps half as many workers with a piece cache.
+    """
+    vocabulary = share_vocabulary(docs.sparkSession, ranks_path)
+    encode, decode = encoder(vocabulary), decoder(vocabulary)
+    return docs.select("doc_id", "text").mapInArrow(
+        lambda batches: decode(encode(batches)), "doc_id long, ids binary, decoded binary")
 
 
 def token_digests(docs: DataFrame, ranks_path: str | None = None) -> DataFrame:
