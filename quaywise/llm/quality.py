@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quaywise.llm.shared import bounded_sample, is_held_out, read_documents
+from quaywise.llm.shared import bounded_sample, is_held_out, read_documents, short_batches
 
 BUCKETS = 1 << 14
 _BYTES = np.arange(256)
@@ -124,8 +124,9 @@ def fit_quality(docs: DataFrame, labels: DataFrame, metadata: tuple[str, ...] =
 
     sample = _metadata(docs, metadata).join(F.broadcast(chosen), "doc_id").select(
         "doc_id", "text", "metadata", F.col("quality").cast("int").alias("quality"))
-    got = (sample.mapInArrow(extract, "words binary, share binary, dense binary, quality int, doc_id long")
-           .toArrow().sort_by("doc_id"))
+    with short_batches(docs.sparkSession):
+        got = (sample.mapInArrow(extract, "words binary, share binary, dense binary, quality int, doc_id long")
+               .toArrow().sort_by("doc_id"))
     if not got.num_rows:
         return None
     texts = [(np.frombuffer(w, np.int32), np.frombuffer(s, np.float32), np.frombuffer(d)) for w, s, d in

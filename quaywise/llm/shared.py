@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +19,19 @@ def read_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/documents.parquet")
 
 
+@contextmanager
+def short_batches(spark: SparkSession, rows: int = 1000) -> Iterator[None]:
+    """Arrow batches of at most ``rows`` rows for the jobs run inside: whole texts are long rows, and an
+    executor holds several batches at once, in the JVM and in its Python workers."""
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, str(min(rows, int(before)) if int(before) > 0 else rows))
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
 def saved(df: DataFrame, name: str, partitions: list[str] | None = None) -> DataFrame:
     """``df`` written once as Parquet to the cluster's shared folder and read back.
 
@@ -24,7 +39,8 @@ def saved(df: DataFrame, name: str, partitions: list[str] | None = None) -> Data
     the files instead of computing the rows again.
     """
     path = f"{shared_work_dir(df.sparkSession)}/corpus/{name}-{uuid.uuid4().hex}"
-    df.write.parquet(path, partitionBy=partitions)
+    with short_batches(df.sparkSession):
+        df.write.parquet(path, partitionBy=partitions)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
