@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 from quaywise.operators.lineage import materialize
 from quaywise.operators.ranking import global_row_number
 
+HOURS_OF_DAY = (*(f"{hour:02d}" for hour in range(24)), "unknown")
+
 
 def avg_delay_by_station_hour(hourly: DataFrame) -> DataFrame:
     """Mean worst delay per (stop_name, window_start): the cells of the station-by-hour report."""
@@ -72,13 +74,16 @@ def ordered_hour_report(hour_means: DataFrame) -> DataFrame:
     return global_row_number(hour_means, [F.col("window_start").asc_nulls_first()], "hour_rank")
 
 
-def station_hour_matrix(cells: DataFrame, hours: list[str] | None = None) -> DataFrame:
-    """Crosstab: one row per station, one column per hour, mean delay in the cells.
+def station_hour_matrix(cells: DataFrame, hours: tuple[str, ...] = HOURS_OF_DAY) -> DataFrame:
+    """Crosstab: one row per station and day, one column per hour of the day, mean delay in the cells.
 
-    Pass ``hours`` to fix the columns; otherwise Spark finds the distinct hours
-    first (bounded by ``spark.sql.pivotMaxValues``).
+    The columns are fixed, so the table keeps its shape however long the history grows
+    and Spark need not look for the hours first. A cell without an hour stands under
+    ``unknown``, in the station's row without a day.
     """
-    return cells.groupBy("stop_name").pivot("window_start", hours).agg(F.first("avg_delay"))
+    return (cells.select("stop_name", F.substring("window_start", 1, 10).alias("day"),
+                         F.coalesce(F.substring("window_start", 12, 2), F.lit("unknown")).alias("hour"), "avg_delay")
+            .groupBy("stop_name", "day").pivot("hour", list(hours)).agg(F.first("avg_delay")))
 
 
 def progress_by_leg(positions: DataFrame) -> DataFrame:

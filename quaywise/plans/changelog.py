@@ -61,9 +61,9 @@ def filter_hours(spark: SparkSession, tables_dir: str,
     return delays.filter_hours(compact_delay_changelog(spark, tables_dir), hours)
 
 
-def station_hour_matrix(spark: SparkSession, tables_dir: str, hours: list[str] | None = None) -> DataFrame:
-    """Crosstab of the compacted hourly delays: stations as rows, hours as columns."""
-    return reports.station_hour_matrix(avg_delay_by_station_hour(spark, tables_dir), hours)
+def station_hour_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Crosstab of the compacted hourly delays: stations and days as rows, hours of the day as columns."""
+    return reports.station_hour_matrix(avg_delay_by_station_hour(spark, tables_dir))
 
 
 # Reference SQL (DuckDB dialect) over the tables registered as views under their names.
@@ -103,5 +103,6 @@ SELECT * FROM ({COMPACT_DELAY_CHANGELOG_SQL}) h
 WHERE window_start IN ({", ".join(f"'{h}'" for h in PEAK_HOURS)})"""
 
 STATION_HOUR_MATRIX_SQL = f"""
-WITH cells AS ({AVG_DELAY_BY_STATION_HOUR_SQL})
-PIVOT cells ON window_start USING first(avg_delay) GROUP BY stop_name"""
+WITH means AS ({AVG_DELAY_BY_STATION_HOUR_SQL}), cells AS (
+    SELECT stop_name, window_start[1:10] AS day, coalesce(window_start[12:13], 'unknown') AS hour, avg_delay FROM means)
+PIVOT cells ON hour IN {reports.HOURS_OF_DAY} USING first(avg_delay) GROUP BY stop_name, day"""

@@ -121,9 +121,9 @@ def delay_along_journey(spark: SparkSession, tables_dir: str) -> DataFrame:
     return journeys.delay_along_journey(visits(spark, tables_dir))
 
 
-def station_hour_matrix(spark: SparkSession, tables_dir: str, hours: list[str] | None = None) -> DataFrame:
-    """Crosstab of mean worst delay: stations as rows, hours as columns."""
-    return reports.station_hour_matrix(feed_station_hour_delays(spark, tables_dir), hours)
+def station_hour_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Crosstab of mean worst delay: stations and days as rows, hours of the day as columns."""
+    return reports.station_hour_matrix(feed_station_hour_delays(spark, tables_dir))
 
 
 def prediction_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -19,18 +19,17 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Give a scan at least one partition per core before CPU-heavy parsing.
-
-    A large input already has many splits and is left alone. A scan of fewer
-    splits than the cluster has cores (one small file, or one large file that
-    cannot be split) would parse all of its JSON in a few tasks, so its rows are
-    dealt round-robin over ``defaultParallelism`` partitions first. Used for the
-    feed, whose envelopes are large; the poll log's small bodies parse faster
-    where they are than after a shuffle.
+def spread(df: DataFrame, most_splits: int = 8) -> DataFrame:
+    """Deal the rows of a small scan over all cores before CPU-heavy parsing.
+
+    A small feed is one or a few files and would be parsed in as few tasks. Only scans
+    of fewer than ``most_splits`` splits (1 GB at Spark's default split size) are dealt
+    out; a larger feed is parsed where it is read and never crosses the network. To
+    give it more tasks, lower ``spark.sql.files.maxPartitionBytes``. The poll log's
+    small bodies parse faster where they are than after a shuffle.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+    return df.repartition(cores) if df.rdd.getNumPartitions() < min(cores, most_splits) else df
 
 
 def feed_records(spark: SparkSession, tables_dir: str) -> DataFrame:

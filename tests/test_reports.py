@@ -67,13 +67,16 @@ def test_hourly_max_delay_hour_edges(spark):
 def test_station_hour_matrix_pivots_cells(spark):
     from quaywise.operators.reports import station_hour_matrix
 
-    cells = spark.createDataFrame([("A", "h1", 1.0), ("A", "h2", 2.0), ("B", "h2", None), (None, "h1", 4.0)],
-                                  "stop_name string, window_start string, avg_delay double")
+    first, second, next_day = "2026-03-09 08:00:00", "2026-03-09 09:00:00", "2026-03-10 08:00:00"
+    cells = spark.createDataFrame(
+        [("A", first, 1.0), ("A", second, 2.0), ("A", next_day, 3.0), ("B", second, None), (None, first, 4.0), ("B", None, 5.0)],
+        "stop_name string, window_start string, avg_delay double")
     grid = station_hour_matrix(cells)
-    assert grid.columns == ["stop_name", "h1", "h2"]
-    assert sorted(map(tuple, grid.collect()), key=str) == sorted(
-        [("A", 1.0, 2.0), ("B", None, None), (None, 4.0, None)], key=str)
-    assert station_hour_matrix(cells, ["h2"]).columns == ["stop_name", "h2"]
+    assert grid.columns == ["stop_name", "day", *(f"{h:02d}" for h in range(24)), "unknown"]
+    assert sorted(map(tuple, grid.select("stop_name", "day", "08", "09", "unknown").collect()), key=str) == sorted(
+        [("A", "2026-03-09", 1.0, 2.0, None), ("A", "2026-03-10", 3.0, None, None), ("B", "2026-03-09", None, None, None),
+         (None, "2026-03-09", 4.0, None, None), ("B", None, None, None, 5.0)], key=str)
+    assert station_hour_matrix(cells, ("09",)).columns == ["stop_name", "day", "09"]
 
 
 def test_delay_along_journey_pairs_consecutive_stops(spark):
