@@ -2,8 +2,8 @@
 
 A text is the mean of the embeddings of all character n-grams of its words; a linear
 layer with softmax gives the languages' probabilities. Both are trained by stochastic
-gradient descent in numpy on a bounded sample. On a part of the sample that training
-does not see, a temperature is fitted to the scores and a rejection threshold chosen.
+gradient descent in numpy on a bounded sample. On a fifth of each language's texts, which
+training does not see, a temperature is fitted to the scores and a rejection threshold chosen.
 
 Being linear after the averaging, the trained model reduces to one row of scores per
 n-gram bucket.
@@ -61,19 +61,30 @@ class LanguageModel:
         return e / e.sum(1, keepdims=True)
 
 
+def last_fifths(groups: np.ndarray) -> np.ndarray:
+    """True for the last fifth of each group's rows: at least one, but never a group's only row."""
+    order = np.argsort(groups, kind="stable")
+    sizes = np.bincount(groups)
+    from_end = np.repeat(np.cumsum(sizes), sizes) - np.arange(len(groups))
+    chosen = np.zeros(len(groups), bool)
+    chosen[order] = from_end <= np.repeat(np.where(sizes > 1, np.maximum(sizes // 5, 1), 0), sizes)
+    return chosen
+
+
 def train(counts: np.ndarray, labels: np.ndarray, size: int = 16, epochs: int = 20, step: float = 2.0,
           batch: int = 32, wrong: float = 0.005) -> LanguageModel:
     """Fit embeddings and softmax to n-gram counts (texts x buckets) and their languages.
 
-    The last fifth of the texts is kept for the temperature and for the threshold at
-    which at most ``wrong`` of the accepted predictions are expected to be wrong.
+    The last fifth of each language's texts is kept for the temperature and for the threshold
+    at which at most ``wrong`` of the accepted predictions are expected to be wrong. A
+    language's texts should come in random order; the languages may come in any.
     """
     languages, y = np.unique(labels, return_inverse=True)
     rng = np.random.default_rng(7)
     totals = counts.sum(1)
     x = counts / np.maximum(totals, 1)[:, None]
-    kept = max(1, len(x) // 5) if len(x) >= 20 else 0
-    fit = np.arange(len(x) - kept)
+    kept = last_fifths(y) if len(x) >= 20 else np.zeros(len(x), bool)
+    fit = np.flatnonzero(~kept)
     embed = rng.normal(0, 0.1, (BUCKETS, size)).astype(np.float32)
     out, bias = rng.normal(0, 0.1, (size, len(languages))).astype(np.float32), np.zeros(len(languages), np.float32)
     target = np.eye(len(languages), dtype=np.float32)[y]
@@ -89,30 +100,34 @@ def train(counts: np.ndarray, labels: np.ndarray, size: int = 16, epochs: int =
             bias -= rate * error.sum(0)
             embed -= rate * 20 * x[rows].T @ back  # a bucket is a small part of a text
     model = LanguageModel([str(lang) for lang in languages], embed @ out, bias)
-    if kept:
-        sums, ys = counts[-kept:] @ model.scores, y[-kept:]
+    if kept.any():
+        sums, ys = counts[kept] @ model.scores, y[kept]
 
         def loss(temperature: float) -> float:
             model.temperature = temperature
-            return -np.log(model.probabilities(sums, totals[-kept:])[np.arange(kept), ys] + 1e-9).mean()
+            return -np.log(model.probabilities(sums, totals[kept])[np.arange(len(ys)), ys] + 1e-9).mean()
 
         model.temperature = min(np.geomspace(0.1, 10, 41), key=loss)
-        p = model.probabilities(sums, totals[-kept:])
+        p = model.probabilities(sums, totals[kept])
         order = np.argsort(-p.max(1))
-        errors = np.cumsum(p.argmax(1)[order] != ys[order]) / np.arange(1, kept + 1)
+        errors = np.cumsum(p.argmax(1)[order] != ys[order]) / np.arange(1, len(ys) + 1)
         good = np.flatnonzero(errors <= wrong)
         model.accept = float(p.max(1)[order][good[-1]]) if len(good) else 1.0
     return model
 
 
 def ngram_counts(sample: DataFrame, label: Column) -> tuple[np.ndarray, np.ndarray]:
-    """Counts per bucket and the label of every text of a bounded sample, counted on the cluster."""
+    """Counts per bucket and the label of every text of a bounded sample, counted on the cluster.
+
+    The texts come in the order of a hash of their ids, however the table is sorted.
+    """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = [subword_counts(text.as_py()).tobytes() for text in batch["text"]]
-            yield pa.RecordBatch.from_arrays([pa.array(rows, pa.binary()), batch["label"]], ["counts", "label"])
+            yield pa.RecordBatch.from_arrays([pa.array(rows, pa.binary()), batch["label"], batch["place"]], ["counts", "label", "place"])
 
-    got = sample.select("text", label.alias("label")).mapInArrow(count, "counts binary, label string").toArrow()
+    got = (sample.select("text", label.alias("label"), F.xxhash64("doc_id").alias("place"))
+           .mapInArrow(count, "counts binary, label string, place long").toArrow().sort_by("place"))
     counts = np.frombuffer(b"".join(got["counts"].to_pylist()), np.float32).reshape(-1, BUCKETS)
     return counts, np.array(got["label"].to_pylist(), dtype=object)
 

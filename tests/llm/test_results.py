@@ -86,6 +86,18 @@ def test_quality_and_language_on_held_out_documents(spark, sf001):
     assert np.mean([r.lang_pred == truth[r.doc_id] for r in rows]) > 0.97
 
 
+def test_every_language_is_learned_from_a_table_sorted_by_language(spark):
+    # Made-up languages, each with words of its own.
+    rng = random.Random(8)
+    rows = [(lang, " ".join(rng.choice(words) for _ in range(12))) for lang, n, words in
+            (("aa", 100, WORDS[:16]), ("bb", 100, WORDS[16:32]), ("cc", 30, WORDS[32:])) for _ in range(n)]
+    docs = spark.createDataFrame([(i, text, lang) for i, (lang, text) in enumerate(rows)], "doc_id long, text string, lang string")
+    got = {r.doc_id: r.lang_pred for r in language.identify(docs, language.fit_languages(docs)).collect()}
+    assert [got[i] for i in range(len(rows))] == [lang for lang, _ in rows]
+    kept = language.last_fifths(np.array([0] * 10 + [1] * 3 + [2]))
+    assert np.flatnonzero(kept).tolist() == [8, 9, 12]
+
+
 def components_of(n, pairs):
     root = list(range(n))
     for _ in range(n):
