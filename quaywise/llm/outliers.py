@@ -24,6 +24,8 @@ FLOOR = 0.05  # smallest standard deviation of a statistic, so that constant one
 KEPT_SHARE = 0.75
 # Covariance of the nearest 75% of normal points in five dimensions, against that of all.
 CONSISTENCY = 1.41
+# Chi-square distribution with five degrees of freedom: its median, and what one in a thousand exceeds.
+MIDDLE, RARE = 4.351, 20.515
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -133,12 +135,22 @@ def concentrate(rows: DataFrame, steps: int) -> DataFrame:
     return model
 
 
-def judge(docs: DataFrame, farthest: float = 9.0, least: int = 200, steps: int = 4) -> DataFrame:
+def widen(rows: DataFrame, model: DataFrame) -> DataFrame:
+    """``model`` with larger covariances where a group's median distance is above that of normal points.
+
+    It is never made narrower: groups that spread less than ``FLOOR`` are measured by that.
+    """
+    middle = rows.join(model, "grp").groupBy("grp").agg(F.percentile_approx(squared_distance(), 0.5).alias("middle"))
+    factor = F.sqrt(F.greatest(F.col("middle") / MIDDLE, F.lit(1.0)))
+    return saved(model.join(middle, "grp").select("grp", "centre", F.transform("root", lambda r: r * factor).alias("root")), "centres")
+
+
+def judge(docs: DataFrame, farthest: float = RARE ** 0.5, least: int = 200, steps: int = 4) -> DataFrame:
     """Counts of each text with ``base_failed``, ``distance`` and ``kept``.
 
     Fixed rules reject texts of fewer than 20 words and texts of which more than 30% is
     repeated; the rest is rejected beyond ``farthest`` standard deviations from its
-    group's centre. NULL languages and sources form groups of their own. Without
+    group's centre, by default where one in a thousand normal points would lie. NULL languages and sources form groups of their own. Without
     ``least`` texts to learn from, only the fixed rules apply. Repeated rows each count.
     """
     failed = (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
@@ -147,7 +159,8 @@ def judge(docs: DataFrame, farthest: float = 9.0, least: int = 200, steps: int =
     groups = saved(group_keys(stats.where(~F.col("base_failed")), least), "groups")
     same = F.col("s.lang").eqNullSafe(F.col("g.lang")) & F.col("s.source").eqNullSafe(F.col("g.source"))
     grouped = stats.alias("s").join(groups.alias("g"), same, "left").select("s.*", "g.grp")
-    model = concentrate(grouped.where(~F.col("base_failed") & F.col("grp").isNotNull()).select("grp", "v"), steps)
+    learned = grouped.where(~F.col("base_failed") & F.col("grp").isNotNull()).select("grp", "v")
+    model = widen(learned, concentrate(learned, steps))
     return (grouped.join(model, "grp", "left").withColumn("distance", F.sqrt(squared_distance()))
             .withColumn("kept", ~F.col("base_failed") & (F.coalesce("distance", F.lit(0.0)) <= farthest))
             .drop("grp", "v", "centre", "root"))

@@ -149,6 +149,18 @@ def test_counts_of_the_quality_rules(spark):
         (20, 21, 2, 1, 18), (3, 15, 4, 0, 0), (18, 18, 0, 0, 18)]
 
 
+def symbol_texts(rng, clean, junk):
+    """Made-up texts, the last ones with a symbol after every word."""
+    texts = [sentence(rng, 100) for _ in range(clean + junk)]
+    return texts[:clean] + [t.replace(" ", "# ") for t in texts[clean:]]
+
+
+def test_texts_with_many_symbols_are_outliers(spark):
+    docs = frame(spark, symbol_texts(random.Random(9), 290, 10))
+    kept = {r.doc_id: r.kept for r in outliers.judge(docs).collect()}
+    assert sum(kept[i] for i in range(290)) >= 287 and not any(kept[i] for i in range(290, 300))
+
+
 def test_personal_data_spans_and_redaction(spark):
     # Addresses and numbers are made up.
     texts = ["a@b.c_d@e.f x..y@z.q.r.  @a.b q@.x q@x..y", "1.2.3.4.5.6.7.8 300.1.1.1", "4111 1111-1111 1111  12 4111  1111",
