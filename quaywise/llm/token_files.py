@@ -8,6 +8,7 @@ in its part of the stream, the documents' ids and lengths, and the token ids cod
 from __future__ import annotations
 
 import os
+import re
 import uuid
 from collections.abc import Iterator
 from functools import lru_cache
@@ -27,6 +28,15 @@ from quaywise.session import shared_work_dir
 VOCABULARY = "word_bpe_49k.json"
 CHUNKS = "part int, ids_before long, doc_ids array<long>, lengths array<long>, coded binary"
 
+# White space to Python's str.split, but characters like any other to the vocabulary.
+SEPARATORS = "\x1c\x1d\x1e\x1f"
+WORD = re.compile(rf"[\S{SEPARATORS}]+")
+
+
+def split_words(text: str) -> list[str]:
+    """The text cut at what the vocabulary takes for white space."""
+    return WORD.findall(text) if any(c in text for c in SEPARATORS) else text.split()
+
 
 class WordIds(dict):
     """Token ids per word. This vocabulary never joins letters across white space, so words are encoded alone."""
@@ -73,7 +83,7 @@ def write_tokens(docs: DataFrame, path: str, vocabulary_path: str, end_id: int =
 
         for batch in batches:
             for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"]):
-                words = (text.as_py() or "").split()
+                words = split_words(text.as_py() or "")
                 try:
                     ids = b"".join([*map(table.__getitem__, words), end])
                 except KeyError:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import random
 import re
+import uuid
 
 import numpy as np
 import pytest
@@ -13,6 +14,7 @@ from tokenizers import Tokenizer
 
 from quaywise.llm import (boosting, byte_pairs, id_coder, language, links, mixing, near_texts, outliers, personal_data,
                           quality, sharding, token_files, vectors)
+from quaywise.session import shared_work_dir
 
 WORDS = [a + b for a in "ka lo mi ne ru sa to vi".split() for b in "bar den fol gim hut jas".split()]
 
@@ -58,6 +60,15 @@ def test_token_files_equal_the_library(spark, sf001):
         start += len(ids)
 
 
+def test_token_files_split_on_the_white_space_of_the_vocabulary(spark):
+    library = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], token_files.VOCABULARY))
+    texts = ["a\x1cb", "\x1d", "one \x1e two\x1f\u2003three\x85four", "plain text"]
+    path = f"{shared_work_dir(spark)}/tests/{uuid.uuid4().hex}"
+    token_files.write_tokens(frame(spark, texts), path, os.path.join(os.environ["TOKENIZER_DIR"], token_files.VOCABULARY))
+    got = {r.doc_id: np.frombuffer(r.ids, "<u2").tolist() for r in token_files.read_tokens(spark, path).collect()}
+    assert got == {i: [*library.encode(t, add_special_tokens=False).ids, 1] for i, t in enumerate(texts)}
+
+
 def test_shards_are_equal_and_keep_copies_together(spark):
     rng = random.Random(3)
     docs = frame(spark, [sentence(rng, rng.randint(1, 60)) for _ in range(600)] + ["one text"] * 5)
