@@ -2,10 +2,11 @@
 
 Strict patterns find e-mail addresses, IP addresses, card numbers (with their check
 digit) and phone numbers. Looser generators propose many more, overlapping spans. The
-trees learn from the corpus what confirmed spans look like - digits, separators, words
-and characters around them - without seeing the sign that confirmed them, and a span
-that no strict pattern found is added where its score passes a threshold calibrated
-for precision. Everything is a column expression; spans are code points, end exclusive.
+trees learn from the corpus how digits and separators are arranged in true numbers:
+those the strict patterns confirm, the same phone numbers written without their country
+code or with other separators, and those that a check digit or a word before them
+confirms. A span of valid structure that no strict pattern found is added where its
+score passes a threshold calibrated for precision. Everything is a column expression; spans are code points, end exclusive.
 """
 
 from __future__ import annotations
@@ -30,6 +31,9 @@ CARD = r"[0-9][0-9 -]++"
 LONE_SEPARATOR = r"[ -](?![0-9])|(?<![0-9])[ -]"
 PHONE = r"\+[0-9][ ().0-9-]+[0-9]"
 NUMBER = r"[+(]?[0-9][0-9 ().-]{5,}[0-9]"
+COUNTRY_CODE = r"^\+[0-9]{1,3}(?=[ .(-])[ .-]*"
+GROUPED = r"^[+(]*[0-9]{1,4}([ ().-]{1,3}[0-9]{2,5}){2,}$"
+DATE = r"\b((19|20)[0-9]{2}[ ./-][0-9]{1,2}[ ./-][0-9]{1,2}|[0-9]{1,2}[ ./-][0-9]{1,2}[ ./-](19|20)[0-9]{2})\b"
 ADDRESS = r"(?<![^\s@])[^\s@]++@[^\s@]++"
 
 
@@ -97,21 +101,46 @@ def strict_spans(text: Column) -> Column:
     return F.sort_array(F.concat(*(named(kind, found) for kind, found in enumerate((emails, ips, cards, phones)))))
 
 
+def shape(found: Column) -> Column:
+    """What the trees see of a candidate: its kind, and how its digits and separators are arranged."""
+    def count(characters: str) -> Column:
+        return F.length(found) - F.length(F.translate(found, characters, ""))
+
+    n = F.length(_digits(found))
+    kind = F.when(found.contains("@"), 0).when(found.rlike(r"^[0-9]{1,3}(\.[0-9]{1,3}){3}$"), 1).when(n >= 14, 2).otherwise(3)
+    return F.array(kind, F.least(n, F.lit(25)), F.least(F.length(found), F.lit(60)), F.least(count("."), F.lit(6)), count(" "), count("-"),
+                   found.contains("(").cast("int"), F.length(F.regexp_extract(found, "^[+(]*([0-9]*)", 1)),
+                   F.length(F.regexp_extract(found, "([0-9]*)$", 1)))
+
+
+def other_spellings(phone: Column) -> Column:
+    """A phone number without its country code, and that without brackets or with one separator throughout."""
+    return let(F.regexp_replace(phone, COUNTRY_CODE, ""), lambda local: let(F.translate(local, "()", ""), lambda bare: F.array_distinct(
+        F.array(local, bare, F.regexp_replace(bare, "[ .]+", "-"), F.regexp_replace(bare, "[ -]+", ".")))))
+
+
 def candidate_spans(text: Column) -> Column:
-    """Proposed spans ``(start, kind, end, features)`` from loose patterns."""
+    """Proposed spans ``(start, kind, end, features, valid, cue, others)`` from loose patterns.
+
+    ``valid`` spans stand alone and have the structure of a card or phone number; addresses
+    of valid structure are all found by the strict patterns. ``others`` are the features of
+    other spellings of a number with a plus sign.
+    """
     def describe(m: Column) -> Column:
         found, start, end = m["found"], m["start"], m["end"]
-        n = F.length(_digits(found))
-        dots = F.length(found) - F.length(F.translate(found, ".", ""))
-        kind = F.when(found.contains("@"), 0).when((dots == 3) & ~found.rlike("[ ()+-]"), 1).when(n >= 14, 2).otherwise(3)
         before = F.substring(text, F.greatest(start - 15, F.lit(1)), F.least(start, F.lit(16)))
-        after = F.substring(text, end + 1, F.lit(1))
-        features = F.array(
-            kind, F.least(n, F.lit(25)), F.least(F.length(found), F.lit(60)), F.least(dots, F.lit(6)),
-            F.length(found) - F.length(F.translate(found, " -", "")), found.contains("(").cast("int"),
-            F.length(F.regexp_extract(found, "^[+(]*([0-9]*)", 1)), F.length(F.regexp_extract(found, "([0-9]*)$", 1)),
-            before.rlike(CUES).cast("int"), before.rlike(r"[\p{L}0-9]$").cast("int"), after.rlike(r"[\p{L}0-9]").cast("int"))
-        return F.struct(start.alias("start"), kind.alias("kind"), end.alias("end"), features.alias("features"))
+        alone = ~before.rlike(r"[\p{L}0-9]$") & ~F.substring(text, end + 1, F.lit(1)).rlike(r"[\p{L}0-9]")
+        cue = before.rlike(CUES)
+
+        def finish(features: Column) -> Column:
+            n = features[1]
+            card = (features[0] == 2) & (n <= 19) & passes_luhn(F.when((features[0] == 2) & (n <= 19), _digits(found)))
+            phone = (features[0] == 3) & (n >= 10) & (found.rlike(GROUPED) | cue) & ~found.rlike(DATE)
+            return F.struct(start.alias("start"), features[0].alias("kind"), end.alias("end"), features.alias("features"),
+                            (alone & (F.coalesce(card, F.lit(False)) | phone)).alias("valid"), cue.alias("cue"),
+                            F.when(found.startswith("+"), F.transform(other_spellings(found), shape))
+                            .otherwise(F.array().cast("array<array<int>>")).alias("others"))
+        return let(shape(found), finish)
 
     numbers = matches(text, NUMBER, text.rlike(r"[0-9][0-9 ().-]{5}"))
     return F.transform(F.concat(numbers, matches(text, ADDRESS, text.contains("@"))), describe)
@@ -120,20 +149,29 @@ def candidate_spans(text: Column) -> Column:
 def fit_candidates(found: DataFrame, most: int = 5000, precision: float = 0.97) -> str | None:
     """SQL condition on a candidate ``c`` that holds where its score passes its kind's threshold.
 
-    A candidate counts as true if a strict span of its kind overlaps it. Equal feature
-    vectors are counted first, and at most ``most`` different ones are learned from. The
-    thresholds are set on the half of the vectors that the trees did not see.
+    A candidate counts as true if a strict span of its kind overlaps it, or if it is valid
+    and has a check digit or a telling word before it. Other spellings of confirmed phone
+    numbers count as true too. Valid candidates without such evidence may be either: they
+    count as false only where the true ones of the same features are less than a twentieth
+    as many. Equal feature vectors are counted first, and at most ``most`` different ones are
+    learned from. The thresholds are set on the half of the vectors that the trees did not see.
     """
-    true = F.exists("strict", lambda s: (s["kind"] == F.col("c.kind")) & (s["start"] < F.col("c.end")) & (s["end"] > F.col("c.start")))
+    strict = F.exists("strict", lambda s: (s["kind"] == F.col("c.kind")) & (s["start"] < F.col("c.end")) & (s["end"] > F.col("c.start")))
+    true = strict | F.col("c.valid") & ((F.col("c.kind") == 2) | F.col("c.cue"))
+    own = F.struct(F.col("c.features").alias("x"), F.when(true, 1).when(~F.col("c.valid"), 0).alias("y"))
+    others = F.transform(F.when(strict, F.col("c.others")).otherwise(F.array().cast("array<array<int>>")),
+                         lambda x: F.struct(x.alias("x"), F.lit(1).alias("y")))
     seen = (found.where(F.size("candidates") > 0).select("strict", F.explode("candidates").alias("c"))
-            .select(F.col("c.features").alias("x"), true.cast("int").alias("y"))
-            .groupBy("x").agg(F.count("*").alias("n"), F.sum("y").alias("yes"))
+            .select(F.explode(F.concat(F.array(own), others)).alias("e")).groupBy("e.x")
+            .agg(F.count_if(F.col("e.y") == 1).alias("yes"), F.count_if(F.col("e.y") == 0).alias("no"),
+                 F.count_if(F.col("e.y").isNull()).alias("open"))
+            .select("x", "yes", (F.col("no") + F.when(F.col("yes") * 20 < F.col("open"), F.col("open")).otherwise(0)).alias("no"))
             .orderBy(F.xxhash64("x"), "x").limit(most).collect())
     if not seen:
         return None
     x = np.array([row["x"] for row in seen for _ in range(2)])
     y = np.array([1.0, 0.0] * len(seen))
-    weight = np.array([v for row in seen for v in (row["yes"], row["n"] - row["yes"])], float)
+    weight = np.array([v for row in seen for v in (row["yes"], row["no"])], float)
     learns = np.arange(len(x)) // 2 % 2 == 0
     model = fit_trees(x[learns], y[learns], np.minimum(weight[learns], 1000))
     margin = model.margins(x)
@@ -156,7 +194,7 @@ def find_personal_data(docs: DataFrame, keep: tuple[str, ...] = ("doc_id",)) ->
     if condition is None:
         return found.select(*keep, "strict", F.col("strict").alias("spans"))
     likely = F.expr(f"filter(candidates, c -> {condition})")
-    new = F.filter(likely, lambda c: ~F.exists("strict", lambda s: (s["start"] < c["end"]) & (s["end"] > c["start"])))
+    new = F.filter(likely, lambda c: c["valid"] & ~F.exists("strict", lambda s: (s["start"] < c["end"]) & (s["end"] > c["start"])))
     added = F.transform(new, lambda c: F.struct(c["start"].alias("start"), c["kind"].alias("kind"), c["end"].alias("end")))
     return found.select(*keep, "strict", F.when(F.size("candidates") == 0, F.col("strict")).otherwise(
         F.sort_array(F.concat("strict", added))).alias("spans"))

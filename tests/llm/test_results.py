@@ -188,6 +188,21 @@ def test_personal_data_spans_and_redaction(spark):
     assert found[3].clean == "é <PHONE>. <PHONE>) ++1 222"
 
 
+def test_phone_numbers_in_looser_formats_are_added(spark):
+    # Numbers and tokens are made up.
+    rng = random.Random(10)
+    texts = [f"{sentence(rng, 6)} +1 ({rng.randint(200, 999)}) 555-{rng.randint(1000, 9999)} {sentence(rng, 3)}" for _ in range(100)]
+    texts += [f"{sentence(rng, 6)} {rng.getrandbits(256):064x} {sentence(rng, 3)}" for _ in range(100)]
+    loose = ["(017) 555-7713", "017-555-7713", "017.555.7713", "017 555-7713"]
+    plain = ["2024-01-15 10", "1712345678", "1990-1995", "978-3-16-148410-0", "1.2.3-20240115"]
+    first = len(texts)
+    texts += [f"seen {number} there" for number in loose + plain]
+    found = {r.doc_id: r for r in personal_data.find_personal_data(frame(spark, texts)).collect()}
+    for i, number in enumerate(loose + plain, first):
+        assert not found[i].strict
+        assert [(s.kind, s.start, s.end) for s in found[i].spans] == ([(3, 5, 5 + len(number))] if number in loose else []), number
+
+
 def test_boosted_trees_and_their_sql_agree(spark):
     rng = np.random.default_rng(6)
     x = rng.integers(0, 9, (500, 3))
