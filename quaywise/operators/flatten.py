@@ -11,6 +11,8 @@ records that drop out entirely, with the reason, so nothing vanishes unseen.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,39 +20,79 @@ from quaywise.functions.times import departure_delay, iso_to_epoch
 from quaywise.sources.schema import RESPONSE, VISIT_COLUMNS
 
 
-STRICT_JSON = {"allowSingleQuotes": "false"}
+# What a text must keep to, to count as JSON; "broken" is NULL when all of it fitted the schema it was read with.
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "broken"}
 
 
-def _only_object(text: Column, schema: str) -> Column:
-    """The text parsed as one JSON object, else NULL.
+def _listed(text: Column, fields: str) -> Column:
+    """The text parsed as the first of two objects in a list; the second tells the text's length.
 
-    The parser stops at the end of the first object, so the text is read as a list:
-    whatever stands beside the object breaks the list or adds to it.
+    The parser stops where the first value ends, so a text parsed by itself could go on with
+    anything. In the list, whatever stands beside the object breaks it or adds to it.
     """
-    listed = F.from_json(F.concat(F.lit("["), text, F.lit("]")), f"array<{schema}>", STRICT_JSON)
-    # As the variable of a function the list is parsed once, though used twice.
-    return F.transform(F.array(listed), lambda found: F.when(F.array_size(found) == 1, found[0]))[0]
-
+    wrapped = F.concat(F.lit('{"list":['), text, F.lit(',{"end":"'), F.length(text).cast("string"), F.lit('"}]}'))
+    return F.from_json(wrapped, f"struct<list:array<struct<{fields},end:string>>,broken:string>", STRICT_JSON)
 
-def parse_envelopes(messages: DataFrame) -> Column:
-    """The ``data`` array of each message: one JSON text per response.
 
-    The responses are parsed one by one, so an element of another shape costs none of
-    its neighbours. Anything but one JSON object gives NULL, never an error.
-    """
-    return _only_object(F.col("value"), "struct<data:array<string>>")["data"]
+def _is_whole(listed: Column, text: Column) -> Column:
+    """Whether the text was one object and nothing more."""
+    return F.coalesce((F.array_size(listed["list"]) == 2)
+                      & (F.get(listed["list"], F.lit(1))["end"] == F.length(text).cast("string")), F.lit(False))
 
 
-def parse_response(body: Column | str) -> Column:
-    """One single-stop response body parsed against the fixed response schema."""
-    body = F.col(body) if isinstance(body, str) else body
-    return F.from_json(body, RESPONSE, STRICT_JSON)
+def _with(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the value computed once however often it is used."""
+    return F.transform(F.array(value), use)[0]
 
 
 def is_json_object(text: Column | str) -> Column:
     """True when the text is one valid JSON object (not an array, scalar or broken text)."""
     text = F.col(text) if isinstance(text, str) else text
-    return F.coalesce(_only_object(text, "struct<data:string>").isNotNull(), F.lit(False))
+    return _with(_listed(text, "data:string"), lambda p: p["broken"].isNull() & _is_whole(p, text))
+
+
+def parse_response(body: Column) -> Column:
+    """A response known to be JSON, parsed against the fixed response schema."""
+    return F.from_json(body, RESPONSE, STRICT_JSON)
+
+
+def parse_body(body: Column | str) -> Column:
+    """The body of one single-stop poll as a parsed response; NULL unless it is one JSON object."""
+    body = F.col(body) if isinstance(body, str) else body
+
+    def read(p: Column) -> Column:
+        first = F.get(p["list"], F.lit(0))
+        return (F.when(p["broken"].isNull(), F.when(_is_whole(p, body), F.struct(first["Siri"].alias("Siri"))))
+                .when(is_json_object(body), parse_response(body)))
+
+    return _with(_listed(body, f"Siri:{RESPONSE['Siri'].dataType.simpleString()}"), read)
+
+
+def with_envelope(text: Column | str, use: Callable[[Column, Column], Column]) -> Column:
+    """``use(is_object, responses)`` of a message, which is parsed once.
+
+    ``is_object`` tells whether the message is one JSON object, ``responses`` is its ``data``
+    array, parsed, or NULL. A message whose fields all have their usual types needs one parse.
+    Only one that has another shape somewhere is read again response by response, so that
+    an odd response costs none of its neighbours. Bad text gives NULL, never an error.
+    """
+    text = F.col(text) if isinstance(text, str) else text
+    texts = _listed(text, "data:array<string>")["list"]
+
+    def read(p: Column) -> Column:
+        odd = p["broken"].isNotNull() & p["list"].isNotNull()
+        whole = F.when(odd, is_json_object(text)).otherwise(_is_whole(p, text))
+        responses = (F.when(odd, F.transform(F.get(texts, F.lit(0))["data"], parse_response))
+                     .otherwise(F.get(p["list"], F.lit(0))["data"]))
+        return _with(F.struct(whole.alias("whole"), responses.alias("responses")),
+                     lambda e: use(e["whole"], F.when(e["whole"], e["responses"])))
+
+    return _with(_listed(text, f"data:array<{RESPONSE.simpleString()}>"), read)
+
+
+def parse_envelopes(messages: DataFrame) -> Column:
+    """The parsed responses in the ``data`` array of each message; NULL for anything but one JSON object."""
+    return with_envelope(messages["value"], lambda whole, responses: responses)
 
 
 def _deliveries(response: Column) -> Column:
@@ -111,19 +153,17 @@ def flatten_visits(messages: DataFrame, carry: tuple[str, ...] = ()) -> DataFram
 
     Columns: journey_ref, stop_ref, stop_name, destination, ingest_ts,
     aimed_departure_s, expected_departure_s, expected_arrival_s, delay_s
-    (after any ``carry`` columns). The envelope is split inside the first ``explode``
-    and each response parsed inside the next; repeated records give repeated rows.
-    Works on streams: ``ingest_ts`` stays the same attribute, so a watermark set
-    on the decoded records still applies to the visits.
+    (after any ``carry`` columns). The message is parsed inside the first ``explode``;
+    repeated records give repeated rows. Works on streams, too.
     """
     responses = messages.select(*carry, F.explode(parse_envelopes(messages)).alias("response"),
                                 "ingest_ts")
-    return responses_to_visits(responses, parse_response("response"), carry=carry)
+    return responses_to_visits(responses, carry=carry)
 
 
 def flatten_responses(bodies: DataFrame, body: str = "body", ingest_ts: str = "ingest_ts") -> DataFrame:
     """Single-stop response bodies -> typed visits, each body read as one envelope element."""
-    return responses_to_visits(bodies, parse_response(body), ingest_ts)
+    return responses_to_visits(bodies, parse_body(body), ingest_ts)
 
 
 def _visit_count_per_response(response: Column) -> Column:
@@ -143,6 +183,16 @@ def _visit_count_per_response(response: Column) -> Column:
                                   lambda acc, d: acc + per_delivery(d)), F.lit(0))
 
 
+def _visit_count(responses: Column) -> Column:
+    """Visits in all responses of a message."""
+    return F.coalesce(F.aggregate(responses, F.lit(0), lambda acc, r: acc + _visit_count_per_response(r)), F.lit(0))
+
+
+def has_visits(text: Column | str = "value") -> Column:
+    """True when flattening the message gives at least one visit."""
+    return with_envelope(text, lambda is_object, responses: _visit_count(responses) > 0)
+
+
 def quarantine_records(messages: DataFrame) -> DataFrame:
     """Records that yield no visit, with the first reason that applies.
 
@@ -151,15 +201,14 @@ def quarantine_records(messages: DataFrame) -> DataFrame:
     ``no_data`` (no or empty ``data`` array), ``no_visits``. Computed per record
     with higher-order functions, so it is a map-only stage like the flattening.
     """
-    data = parse_envelopes(messages)
-    visits = F.coalesce(F.aggregate(data, F.lit(0),
-                                    lambda acc, r: acc + _visit_count_per_response(parse_response(r))), F.lit(0))
-    reason = (F.when(F.col("value").isNull(), F.lit("null_value"))
-              .when(~is_json_object("value"), F.lit("malformed"))
-              .when(F.coalesce(F.array_size(data), F.lit(0)) == 0, F.lit("no_data"))
-              .when(visits == 0, F.lit("no_visits")))
-    return (messages.select("partition", "offset", "ingest_ts", reason.alias("reason"))
-            .where(F.col("reason").isNotNull()))
+    def reason_of(is_object: Column, responses: Column) -> Column:
+        return (F.when(F.col("value").isNull(), F.lit("null_value"))
+                .when(~is_object, F.lit("malformed"))
+                .when(F.coalesce(F.array_size(responses), F.lit(0)) == 0, F.lit("no_data"))
+                .when(_visit_count(responses) == 0, F.lit("no_visits")))
+
+    reasons = messages.select("partition", "offset", "ingest_ts", with_envelope("value", reason_of).alias("reason"))
+    return reasons.where(F.col("reason").isNotNull())
 
 
 def feed_responses(messages: DataFrame) -> DataFrame:
@@ -171,8 +220,7 @@ def feed_responses(messages: DataFrame) -> DataFrame:
     """
     exploded = messages.select(
         "partition", "offset", "ingest_ts",
-        F.posexplode(parse_envelopes(messages)).alias("response_index", "text")
-    ).withColumn("r", parse_response("text"))
+        F.posexplode(parse_envelopes(messages)).alias("response_index", "r"))
     delivery = F.col("r")["Siri"]["ServiceDelivery"]
     deliveries = delivery["StopMonitoringDelivery"]
     return exploded.select(

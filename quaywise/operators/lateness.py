@@ -1,9 +1,10 @@
 """Which visits an update-mode stream would drop as late.
 
 Replaying a topic one record per micro-batch in landing order, the watermark
-seen by a record is the greatest record time of all earlier records minus the
+seen by a record is the greatest ingest time of all earlier visits minus the
 allowed delay; an hourly group whose window end is at or before that watermark
-is closed, so the record's visits for it are dropped.
+is closed, so the record's visits for it are dropped. A record without visits
+moves no watermark.
 
 The "greatest earlier time" is a prefix maximum over the landing order
 (offset, then partition). It is computed in blocks of offsets so no task ever
@@ -17,8 +18,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quaywise.operators.delays import HOUR, hour_window
-from quaywise.operators.flatten import flatten_visits
+from quaywise.operators.flatten import flatten_visits, has_visits
 from quaywise.operators.joins import broadcast_if_small
+from quaywise.operators.lineage import materialize
 from quaywise.sources.schema import VISIT_COLUMNS
 
 OFFSETS_PER_BLOCK = 1024
@@ -30,7 +32,7 @@ def record_watermarks(records: DataFrame, delay_s: int = 10,
                       offsets_per_block: int = OFFSETS_PER_BLOCK) -> DataFrame:
     """``(partition, offset, ingest_ts, watermark_ts)``: each record's watermark under a one-record replay.
 
-    NULL for the first record, which no earlier record precedes.
+    ``records`` are those that hold visits, so only they count. NULL for the first of them.
     """
     rows = (records.select("partition", "offset", "ingest_ts")
             .withColumn("_blk", F.floor(F.col("offset") / offsets_per_block)))
@@ -51,13 +53,14 @@ def late_dropped_visits(messages: DataFrame, delay_s: int = 10, duration: str =
 
     Input: decoded messages with ``partition, offset, value, ingest_ts``. All
     visits of a record share its time, so lateness is decided per record first,
-    on the small records-only columns; only the (few) late records are then
-    joined to the flattened visits, broadcast when their count is under a bound.
+    on one narrow row per record with visits; only the (few) late records are
+    then flattened, found by a join that broadcasts them when they are under a bound.
     """
-    late_records = (record_watermarks(messages, delay_s)
+    with_visits = materialize(messages.where(has_visits()).select("partition", "offset", "ingest_ts"))
+    late_records = (record_watermarks(with_visits, delay_s)
                     .withColumn("_w", hour_window("ingest_ts", duration))
                     .where(F.col("_w")["end"] <= F.col("watermark_ts"))
                     .select("partition", "offset", "watermark_ts"))
     late_records = broadcast_if_small(late_records, MAX_BROADCAST_RECORDS)
-    visits = flatten_visits(messages, carry=("partition", "offset"))
-    return visits.join(late_records, ["partition", "offset"], "inner").select(*VISIT_COLUMNS, "watermark_ts")
+    return flatten_visits(messages.join(late_records, ["partition", "offset"]),
+                          carry=("watermark_ts",)).select(*VISIT_COLUMNS, "watermark_ts")

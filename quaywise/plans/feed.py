@@ -313,15 +313,16 @@ FROM feed_records f LEFT JOIN obj o ON o.part = f."partition" AND o.off = f."off
 WHERE NOT EXISTS (SELECT 1 FROM visits x WHERE x.part = f."partition" AND x.off = f."offset")"""
 
 # Replay of the records one per micro-batch in (offset, partition) order: each
-# record's batch id and the watermark its batch runs under.
+# record's batch id and the watermark its batch runs under, which only visits move.
 _REPLAY_MARKS_SQL = """
+with_visits AS (SELECT DISTINCT part, off, ingest_ts FROM visits),
 marks AS (
-  SELECT "partition" AS part, "offset" AS off,
-         row_number() OVER (ORDER BY "offset", "partition") - 1 AS batch_id,
-         max("timestamp") OVER (ORDER BY "offset", "partition"
+  SELECT f."partition" AS part, f."offset" AS off,
+         row_number() OVER (ORDER BY f."offset", f."partition") - 1 AS batch_id,
+         max(w.ingest_ts) OVER (ORDER BY f."offset", f."partition"
                                 ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - INTERVAL 10 SECOND
            AS watermark_ts
-  FROM feed_records
+  FROM feed_records f LEFT JOIN with_visits w ON w.part = f."partition" AND w.off = f."offset"
 )"""
 
 _HOUR_END_EPOCH_SQL = "floor(epoch(v.ingest_ts) / 3600) * 3600 + 3600"

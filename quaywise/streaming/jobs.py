@@ -1,9 +1,8 @@
 """Long-running Structured Streaming jobs over a feed topic.
 
-The feed is read with the fixed record schema, decoded, given a 10-second
-watermark on the record time (set on the records, before flattening, so every
-record advances it, even one that yields no visit) and flattened with the same
-operators the batch queries use.
+The feed is read with the fixed record schema, decoded, flattened with the same
+operators the batch queries use, and given a 10-second watermark on the visits'
+ingest time. A record that yields no visit does not advance it.
 
 * **live jobs** - two complete-mode aggregates from one parsed stream: hourly
   worst delays (every 2 minutes) and passage times (every minute). Each refresh
@@ -52,10 +51,15 @@ PASSAGE_TRIGGER = {"processingTime": "1 minute"}
 
 
 def feed_messages(spark: SparkSession, source: str, options: dict | None = None, fmt: str = "parquet",
-                  watermark: str | None = WATERMARK, keep_position: bool = False) -> DataFrame:
-    """Decoded feed records as a stream, with the watermark on the record time."""
-    msgs = decode_messages(read_feed_stream(spark, source, options, fmt), keep_position=keep_position)
-    return msgs.withWatermark("ingest_ts", watermark) if watermark else msgs
+                  keep_position: bool = False) -> DataFrame:
+    """Decoded feed records as a stream."""
+    return decode_messages(read_feed_stream(spark, source, options, fmt), keep_position=keep_position)
+
+
+def feed_visits(spark: SparkSession, source: str, options: dict | None = None, fmt: str = "parquet",
+                watermark: str = WATERMARK) -> DataFrame:
+    """Visits of the feed as a stream, with the watermark on their ingest time."""
+    return flatten_visits(feed_messages(spark, source, options, fmt)).withWatermark("ingest_ts", watermark)
 
 
 def hourly_delay_stream(visits: DataFrame) -> DataFrame:

@@ -10,7 +10,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quaywise.operators.flatten import flatten_visits
 from quaywise.plans.publish import PASSAGES_COMMENT, DELAYS_COMMENT
 from quaywise.session import new_job_dir, new_table_name
 from quaywise.sources import catalog, tables
@@ -34,7 +33,7 @@ def feed_source(spark: SparkSession, tables_dir: str) -> tuple[str, dict]:
 
 def feed_visit_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Visits of the folder's feed records, as a stream with the 10-second watermark."""
-    return flatten_visits(jobs.feed_messages(spark, *feed_source(spark, tables_dir)))
+    return jobs.feed_visits(spark, *feed_source(spark, tables_dir))
 
 
 def run_live_jobs(spark: SparkSession, tables_dir: str, delays_table: str | None = None,
@@ -88,8 +87,7 @@ def stream_visits_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     root = new_job_dir(spark, "visits_ingest")
     for _ in range(2):
-        messages = jobs.feed_messages(spark, *feed_source(spark, tables_dir), watermark=None,
-                                      keep_position=True)
+        messages = jobs.feed_messages(spark, *feed_source(spark, tables_dir), keep_position=True)
         jobs.await_all(jobs.start_visits_ingest(messages, f"{root}/visits", f"{root}/quarantine",
                                                 f"{root}/checkpoints", REPLAY))
     return spark.read.parquet(f"{root}/visits").select(*VISIT_COLUMNS)

@@ -34,3 +34,10 @@ def test_late_visits_are_those_of_closed_hours(spark):
     got = late_dropped_visits(decode_messages(records(spark, rows), keep_position=True)).collect()
     assert sorted((r.ingest_ts.replace(tzinfo=None).isoformat(), r.watermark_ts.replace(tzinfo=None).isoformat())
                   for r in got) == [("2026-03-09T10:40:00", "2026-03-09T11:59:50")]
+
+
+def test_records_without_visits_move_no_watermark(spark):
+    msg = envelope(response([visit("J", "S")]))
+    rows = [(0, 0, msg, "2026-03-09T08:10:00"), (0, 1, envelope(response([])), "2026-03-09T12:00:00"),
+            (0, 2, None, "2026-03-09T13:00:00"), (0, 3, msg, "2026-03-09T08:05:00")]
+    assert late_dropped_visits(decode_messages(records(spark, rows), keep_position=True)).isEmpty()

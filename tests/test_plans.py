@@ -2,6 +2,7 @@
 
 import contextlib
 import io
+import re
 
 import pytest
 
@@ -19,8 +20,10 @@ def _plan(df) -> str:
                                    feed.feed_station_hour_delays, polls.response_hourly_delays])
 def test_each_text_parsed_once_without_python(spark, sf001, query):
     physical = _plan(query(spark, sf001)).split("== Physical Plan ==")[1]
-    steps = [line for line in physical.splitlines() if "FileScan" not in line]  # a scan repeats the filter above it
-    assert "".join(steps).count("from_json(") == 2  # the message or body as one object, then each response
+    steps = "".join(line for line in physical.splitlines() if "FileScan" not in line)  # a scan repeats its filter
+    parses = re.findall(r"from_json\((.{120})", steps)
+    # No text is parsed twice in one way. Only the first parse always runs; the others read texts of an odd shape again.
+    assert "StructField(ServiceDelivery" in steps.split("from_json(")[1] and len(parses) == len(set(parses))
     assert "BatchEvalPython" not in physical and "ArrowEvalPython" not in physical
 
 

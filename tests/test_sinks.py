@@ -1,13 +1,18 @@
+import datetime as dt
 import tempfile
 
-from quaywise.sources.catalog import create_delimited_table, publish_snapshot, scan_table
+from quaywise.sources.catalog import create_delimited_table, publish_snapshot, register_view, scan_table
+from quaywise.sources.feed import write_messages
 from quaywise.sources.schema import PASSAGES
 
 # Made-up names exercising delimiters, quotes, accents, dashes, blanks and NULLs.
 ROWS = [("J1", "GARE DE L'ÉTANG, NORD", 'SAY "HI"', 1, None),
         ("J2", "", "  PADDED  ", None, 2),
         (None, "LA FERTÉ – SUD", "BACK\\SLASH", 3, 4),
-        ("J4", "MULTI\nLINE", None, 5, 6)]
+        ("J4", "MULTI\nLINE", None, 5, 6),
+        ("J5", "CARRIAGE\rRETURN, \r\n", "\\N", 7, 8),
+        ("J6", "\\\\n\\\n\\r\r\\", '\\"', 9, 10),
+        ("\\", "\n", "\r", 11, 12)]
 
 
 def test_delimited_round_trip_and_overwrite(spark):
@@ -53,3 +58,28 @@ def test_parquet_layout_round_trip(spark, odd):
     passages = feed.passage_times(spark, odd)
     back = publish.publish_table(spark, passages, "passages_parquet_test", PASSAGES, "test", layout="parquet")
     assert back.exceptAll(passages).count() == 0 and passages.exceptAll(back).count() == 0
+
+
+def test_results_are_named_for_sql_in_both_scopes(spark):
+    rows = spark.createDataFrame([(1, "A"), (2, None)], "n int, name string")
+    register_view(rows, "named_rows")
+    register_view(rows.where("n = 2"), "shared_rows", scope="global")
+    assert [tuple(r) for r in spark.sql("SELECT * FROM named_rows ORDER BY n").collect()] == [(1, "A"), (2, None)]
+    other = spark.newSession()
+    assert other.sql("SELECT n FROM global_temp.shared_rows").first().n == 2
+    assert not other.catalog.tableExists("named_rows")
+    register_view(rows.where("n = 1"), "named_rows")
+    assert spark.table("named_rows").count() == 1
+
+
+def test_messages_keep_their_columns_in_a_folder_topic(spark, tmp_path):
+    headers = [("sweep_id", bytearray(b"7"))]
+    now = dt.datetime(2026, 3, 9, 8, tzinfo=dt.timezone.utc)
+    out = spark.createDataFrame([("{}", now, headers)], "value string, timestamp timestamp, "
+                                "headers array<struct<key:string,value:binary>>")
+    write_messages(out, f"{tmp_path}/topic", "stops")
+    back = spark.read.parquet(f"{tmp_path}/topic")
+    assert back.columns == ["key", "value", "topic", "partition", "offset", "timestamp", "timestampType", "headers"]
+    row = back.first()
+    assert (row.key, bytes(row.value), row.topic, row.timestampType) == (None, b"{}", "stops", 0)
+    assert [(h["key"], bytes(h["value"])) for h in row.headers] == [("sweep_id", b"7")]

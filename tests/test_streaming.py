@@ -48,7 +48,7 @@ def _hours(rows):
 
 
 def test_update_mode_memory_table_appends_touched_keys(spark, topic):
-    visits = flatten_visits(jobs.feed_messages(spark, topic, ONE_PER_BATCH))
+    visits = jobs.feed_visits(spark, topic, ONE_PER_BATCH)
     query = jobs.start_memory_changelog(visits, "update_mode_test", REPLAY)
     jobs.await_all([query])
     assert sorted(_hours(spark.table("update_mode_test").collect())) == \
@@ -61,7 +61,7 @@ def test_changelog_job_writes_each_batch_under_its_id(spark, topic):
     root = tempfile.mkdtemp(prefix="quaywise-changelog-")
     jobs.create_changelog_table(spark, "changelog_test", f"{root}/table")
     for _ in range(2):
-        visits = flatten_visits(jobs.feed_messages(spark, topic, ONE_PER_BATCH))
+        visits = jobs.feed_visits(spark, topic, ONE_PER_BATCH)
         jobs.await_all([jobs.start_changelog_job(visits, "changelog_test", f"{root}/ckpt", REPLAY)])
     rows = catalog.scan_table(spark, "changelog_test").collect()
     assert sorted((r.batch_id, r.window_start[11:13], r.delay_s) for r in rows) == \
@@ -72,14 +72,14 @@ def test_complete_mode_accepts_late_rows_and_survives_restart(spark, topic):
     root = tempfile.mkdtemp(prefix="quaywise-complete-")
     catalog.create_delimited_table(spark, "complete_test", HOURLY_DELAYS, f"{root}/table", "test")
     for _ in range(2):
-        visits = flatten_visits(jobs.feed_messages(spark, topic))
+        visits = jobs.feed_visits(spark, topic)
         query = jobs.publish_complete(jobs.hourly_delay_stream(visits), "complete_test", f"{root}/ckpt", REPLAY)
         jobs.await_all([query])
     assert sorted(_hours(catalog.scan_table(spark, "complete_test").collect())) == [("10", 99), ("12", 3)]
 
 
 def test_failing_branch_stops_the_job(spark, topic):
-    visits = flatten_visits(jobs.feed_messages(spark, topic))
+    visits = jobs.feed_visits(spark, topic)
     # A publisher into a table that does not exist fails on its first batch.
     bad = jobs.publish_complete(jobs.hourly_delay_stream(visits), "no_such_table_here",
                                 tempfile.mkdtemp(prefix="quaywise-bad-"), REPLAY)
@@ -89,7 +89,7 @@ def test_failing_branch_stops_the_job(spark, topic):
 
 
 def test_memory_snapshot_holds_whole_result(spark, topic):
-    visits = flatten_visits(jobs.feed_messages(spark, topic))
+    visits = jobs.feed_visits(spark, topic)
     jobs.await_all([jobs.start_memory_snapshot(jobs.hourly_delay_stream(visits), "snapshot_test", REPLAY)])
     assert sorted(_hours(spark.table("snapshot_test").collect())) == [("10", 99), ("12", 3)]
 
@@ -110,7 +110,7 @@ def test_bounded_passages_fold_to_the_unbounded_answer(spark, topic):
 
     root = tempfile.mkdtemp(prefix="quaywise-passages-")
     jobs.create_passage_changelog_table(spark, "passage_changelog_test", f"{root}/table")
-    visits = flatten_visits(jobs.feed_messages(spark, topic, ONE_PER_BATCH))
+    visits = jobs.feed_visits(spark, topic, ONE_PER_BATCH)
     jobs.await_all([jobs.start_passage_changelog(visits, "passage_changelog_test", f"{root}/ckpt", REPLAY)])
     log = catalog.scan_table(spark, "passage_changelog_test")
     assert log.select("batch_id").distinct().count() == len(BATCHES)

@@ -30,7 +30,9 @@ def messages(spark, values):
 
 @pytest.mark.parametrize("ansi", ["true", "false"])
 def test_only_one_strict_json_object_is_accepted(spark, ansi):
-    bad = [GOOD + " tail", GOOD + GOOD, GOOD + "," + GOOD, GOOD.replace('"', "'"), GOOD.replace("A", "é").encode("latin-1"), "", "[]", "5"]
+    bad = [GOOD + " tail", GOOD + GOOD, GOOD + "," + GOOD, GOOD.replace('"', "'"), GOOD.replace("A", "é").encode("latin-1"), "", "[]", "5",
+           GOOD + "]", GOOD + "] more", GOOD + "}", GOOD[:-1], GOOD.replace('"S"', "NaN"), '{"x": NaN}', '{"data": [NaN]}',
+           GOOD + ',{"end":"1"}]', GOOD + ', "x": 1']
     before = spark.conf.get("spark.sql.ansi.enabled")
     spark.conf.set("spark.sql.ansi.enabled", ansi)
     try:
@@ -50,7 +52,8 @@ def test_a_bad_element_leaves_its_neighbours(spark):
 
 
 def test_packed_envelope_leaves_out_a_broken_body(spark):
-    rows = [(1, "S1", NOW, 1, NOW, json.dumps(RESPONSE)), (1, "S2", NOW, 2, NOW, json.dumps(RESPONSE) + " tail")]
+    rows = [(1, "S1", NOW, 1, NOW, json.dumps(RESPONSE)), (1, "S2", NOW, 2, NOW, json.dumps(RESPONSE) + " tail"),
+            (1, "S3", NOW, 3, NOW, json.dumps(RESPONSE) + "]")]
     packed = pack_envelopes(spark.createDataFrame(
         rows, "sweep_id long, stop_ref string, requested_at timestamp, response_id long, received_at timestamp, body string"))
     assert [json.loads(r.value) for r in packed.collect()] == [{"data": [RESPONSE]}]
