@@ -47,7 +47,7 @@ class WordIds(dict):
         self.tokenizer.encode_special_tokens = True
 
     def learn(self, words: set[str]) -> None:
-        new = list(words.difference(self))
+        new = [word for word in words if word not in self]
         if len(self) + len(new) > self.most:
             self.clear()
             new = list(words)
