@@ -11,7 +11,6 @@ n-gram bucket.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -23,7 +22,6 @@ from pyspark.sql import functions as F
 from quaywise.llm.shared import bounded_sample, is_held_out, read_documents
 
 BUCKETS = 4096
-LETTER = re.compile(r"[^\W\d_]")
 ONLY_LETTERS = bytes(b if b >= 128 or chr(b).isalpha() else 32 for b in range(256))
 
 
@@ -33,7 +31,7 @@ def subword_counts(text: str | None) -> np.ndarray:
     N-grams are 2 to 4 bytes of the lower-case text. Anything in ASCII but letters counts
     as a space, which marks a word's start or end and never stands inside an n-gram.
     """
-    if not text or not LETTER.search(text):
+    if not text or not any(map(str.isalpha, text)):
         return np.zeros(BUCKETS, np.float32)
     raw = np.frombuffer(b" " + text.lower().encode("utf-8", "replace").translate(ONLY_LETTERS) + b" ", np.uint8)
     inner, code = raw != 32, raw.astype(np.uint32)
@@ -76,7 +74,8 @@ def train(counts: np.ndarray, labels: np.ndarray, size: int = 16, epochs: int =
     """Fit embeddings and softmax to n-gram counts (texts x buckets) and their languages.
 
     The last fifth of each language's texts is kept for the temperature and for the threshold
-    at which at most ``wrong`` of the accepted predictions are expected to be wrong. A
+    at which at most ``wrong`` of the accepted predictions are expected to be wrong. With fewer
+    than 20 texts none is kept, and no prediction is accepted. A
     language's texts should come in random order; the languages may come in any.
     """
     languages, y = np.unique(labels, return_inverse=True)
@@ -99,7 +98,7 @@ def train(counts: np.ndarray, labels: np.ndarray, size: int = 16, epochs: int =
             out -= rate * mean.T @ error
             bias -= rate * error.sum(0)
             embed -= rate * 20 * x[rows].T @ back  # a bucket is a small part of a text
-    model = LanguageModel([str(lang) for lang in languages], embed @ out, bias)
+    model = LanguageModel([str(lang) for lang in languages], embed @ out, bias, accept=2.0)
     if kept.any():
         sums, ys = counts[kept] @ model.scores, y[kept]
 

@@ -206,13 +206,20 @@ def listed(spans: str) -> Column:
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", names[s["kind"]], s["start"], s["end"])), ",")
 
 
+def running_maximum(values: Column) -> Column:
+    """Each value's greatest predecessor or itself, found by looking back 1, 2, 4 ... places."""
+    steps = F.sequence(F.lit(0), F.ceil(F.log2(F.size(values) + 1)).cast("int"))
+    return F.aggregate(steps, values, lambda most, k: F.transform(
+        most, lambda v, i: F.greatest(v, F.get(most, i - F.pow(F.lit(2), k).cast("int")))))
+
+
 def redact(text: Column, spans: Column) -> Column:
     """The text with each span replaced by its kind in angle brackets; of overlapping spans the first names it."""
     names = F.array(*(F.lit(f"<{kind.upper()}>") for kind in KINDS))
 
     def rebuild(letters: Column) -> Column:
-        reach = let(F.transform(spans, lambda s: s["end"]), lambda ends: F.transform(
-            spans, lambda s, i: F.when(i == 0, 0).otherwise(F.array_max(F.slice(ends, F.greatest(i - 7, F.lit(1)), F.least(i, F.lit(8)))))))
+        reach = let(running_maximum(F.transform(spans, lambda s: s["end"])), lambda ends: F.transform(
+            ends, lambda end, i: F.coalesce(F.get(ends, i - 1), F.lit(0))))
         pieces = F.transform(F.arrays_zip(spans.alias("s"), reach.alias("from")), lambda z: F.concat(
             F.array_join(F.slice(letters, z["from"] + 1, F.greatest(z["s"]["start"] - z["from"], F.lit(0))), ""),
             F.when(z["s"]["start"] >= z["from"], names[z["s"]["kind"]]).otherwise("")))

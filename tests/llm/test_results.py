@@ -220,3 +220,32 @@ def test_overlap_equals_set_arithmetic_however_the_hashes_are_cut():
         expected = [[len({*a} & {*b}) >= 0.5 * len({*a} | {*b}) for b in right] for a in left]
         got = near_texts.overlap([x.tobytes() for x in left], [x.tobytes() for x in right], 0.5, most)
         assert got.tolist() == expected
+
+
+def test_redaction_covers_any_number_of_overlapping_spans(spark):
+    # Made-up address and numbers.
+    text = "write to " + ".".join(["10.1.2.3"] * 10) + ".john.smith.2.2.2.2@example.com today"
+    found = personal_data.find_personal_data(frame(spark, [text]), keep=("doc_id", "text"))
+    redacted = found.select(personal_data.redact(found.text, found.spans)).first()[0]
+    assert redacted == "write to <EMAIL> today"
+
+    rng, rows = random.Random(8), []
+    for n in range(40):
+        starts = sorted(rng.randrange(300) for _ in range(rng.randrange(60)))
+        rows.append(("".join(rng.choice("abcdé ") for _ in range(330)), [(a, rng.randrange(4), a + rng.randrange(1, 30)) for a in starts]))
+
+    def brute(text, spans):
+        out, reach = [], 0
+        for start, kind, end in spans:
+            if start >= reach:
+                out += [text[reach:start], f"<{personal_data.KINDS[kind].upper()}>"]
+            reach = max(reach, end)
+        return "".join([*out, text[reach:]])
+
+    table = spark.createDataFrame(rows, "text string, spans array<struct<start:int,kind:int,end:int>>")
+    got = table.select("text", "spans", personal_data.redact(table.text, table.spans).alias("r")).collect()
+    assert [r.r for r in got] == [brute(r.text, r.spans) for r in got]
+
+
+def test_number_signs_are_no_letters():
+    assert not language.subword_counts("½ ² 12 ③").any() and language.subword_counts("12 ß").any()
