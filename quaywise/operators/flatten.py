@@ -15,9 +15,10 @@ from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from quaywise.functions.times import departure_delay, iso_to_epoch
-from quaywise.sources.schema import RESPONSE, VISIT_COLUMNS
+from quaywise.sources.schema import RESPONSE, RESPONSE_WITH_LINE, VISIT_COLUMNS
 
 
 # What a text must keep to, to count as JSON; "broken" is NULL when all of it fitted the schema it was read with.
@@ -51,9 +52,9 @@ def is_json_object(text: Column | str) -> Column:
     return _with(_listed(text, "data:string"), lambda p: p["broken"].isNull() & _is_whole(p, text))
 
 
-def parse_response(body: Column) -> Column:
+def parse_response(body: Column, schema: StructType = RESPONSE) -> Column:
     """A response known to be JSON, parsed against the fixed response schema."""
-    return F.from_json(body, RESPONSE, STRICT_JSON)
+    return F.from_json(body, schema, STRICT_JSON)
 
 
 def parse_body(body: Column | str) -> Column:
@@ -68,7 +69,7 @@ def parse_body(body: Column | str) -> Column:
     return _with(_listed(body, f"Siri:{RESPONSE['Siri'].dataType.simpleString()}"), read)
 
 
-def with_envelope(text: Column | str, use: Callable[[Column, Column], Column]) -> Column:
+def with_envelope(text: Column | str, use: Callable[[Column, Column], Column], schema: StructType = RESPONSE) -> Column:
     """``use(is_object, responses)`` of a message, which is parsed once.
 
     ``is_object`` tells whether the message is one JSON object, ``responses`` is its ``data``
@@ -82,17 +83,17 @@ def with_envelope(text: Column | str, use: Callable[[Column, Column], Column]) -
     def read(p: Column) -> Column:
         odd = p["broken"].isNotNull() & p["list"].isNotNull()
         whole = F.when(odd, is_json_object(text)).otherwise(_is_whole(p, text))
-        responses = (F.when(odd, F.transform(F.get(texts, F.lit(0))["data"], parse_response))
+        responses = (F.when(odd, F.transform(F.get(texts, F.lit(0))["data"], lambda r: parse_response(r, schema)))
                      .otherwise(F.get(p["list"], F.lit(0))["data"]))
         return _with(F.struct(whole.alias("whole"), responses.alias("responses")),
                      lambda e: use(e["whole"], F.when(e["whole"], e["responses"])))
 
-    return _with(_listed(text, f"data:array<{RESPONSE.simpleString()}>"), read)
+    return _with(_listed(text, f"data:array<{schema.simpleString()}>"), read)
 
 
-def parse_envelopes(messages: DataFrame) -> Column:
+def parse_envelopes(messages: DataFrame, schema: StructType = RESPONSE) -> Column:
     """The parsed responses in the ``data`` array of each message; NULL for anything but one JSON object."""
-    return with_envelope(messages["value"], lambda whole, responses: responses)
+    return with_envelope(messages["value"], lambda whole, responses: responses, schema)
 
 
 def _deliveries(response: Column) -> Column:
@@ -100,14 +101,15 @@ def _deliveries(response: Column) -> Column:
 
 
 def responses_to_visits(responses: DataFrame, response: Column | str = "response",
-                        ingest_ts: str = "ingest_ts", carry: tuple[str, ...] = ()) -> DataFrame:
+                        ingest_ts: str = "ingest_ts", carry: tuple[str, ...] = (), line: bool = False) -> DataFrame:
     """One response per row -> one visit per (delivery, visit, name, headsign).
 
     Shared by the Kafka feed (responses exploded from envelopes) and the landing
     log (one response body per row). ``response`` is a parsed response column or
     an expression; it is consumed directly by the first ``explode`` so a parsing
     expression appears once in the plan. ``carry`` names extra columns kept on
-    every visit, such as the record's partition and offset.
+    every visit, such as the record's partition and offset; ``line`` adds ``line_ref``
+    as the last column and needs responses parsed with it.
     """
     response = F.col(response) if isinstance(response, str) else response
     carried = [F.col(c) for c in carry]
@@ -129,10 +131,12 @@ def responses_to_visits(responses: DataFrame, response: Column | str = "response
         call["AimedDepartureTime"].alias("aimed"),
         call["ExpectedDepartureTime"].alias("expected"),
         call["ExpectedArrivalTime"].alias("expected_arrival"),
+        *([F.col("v")["MonitoredVehicleJourney"]["LineRef"]["value"].alias("line_ref")] if line else []),
     )
     labelled = (picked
                 .withColumn("names", F.explode("names"))
                 .withColumn("headsigns", F.explode("headsigns")))
+    extra = ["line_ref"] if line else []
     typed = labelled.select(
         *carried,
         "journey_ref", "stop_ref",
@@ -142,23 +146,25 @@ def responses_to_visits(responses: DataFrame, response: Column | str = "response
         iso_to_epoch("aimed").alias("aimed_departure_s"),
         iso_to_epoch("expected").alias("expected_departure_s"),
         iso_to_epoch("expected_arrival").alias("expected_arrival_s"),
+        *extra,
     )
     return typed.withColumn(
         "delay_s", departure_delay("expected_departure_s", "aimed_departure_s")
-    ).select(*carry, *VISIT_COLUMNS)
+    ).select(*carry, *VISIT_COLUMNS, *extra)
 
 
-def flatten_visits(messages: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
+def flatten_visits(messages: DataFrame, carry: tuple[str, ...] = (), line: bool = False) -> DataFrame:
     """Decoded messages ``(value string, ingest_ts)`` -> typed visits.
 
     Columns: journey_ref, stop_ref, stop_name, destination, ingest_ts,
     aimed_departure_s, expected_departure_s, expected_arrival_s, delay_s
-    (after any ``carry`` columns). The message is parsed inside the first ``explode``;
-    repeated records give repeated rows. Works on streams, too.
+    (after any ``carry`` columns), and line_ref if ``line`` is set. The message is
+    parsed inside the first ``explode``; repeated records give repeated rows. Works
+    on streams, too.
     """
-    responses = messages.select(*carry, F.explode(parse_envelopes(messages)).alias("response"),
-                                "ingest_ts")
-    return responses_to_visits(responses, carry=carry)
+    responses = messages.select(*carry, F.explode(parse_envelopes(messages, RESPONSE_WITH_LINE if line else RESPONSE))
+                                .alias("response"), "ingest_ts")
+    return responses_to_visits(responses, carry=carry, line=line)
 
 
 def flatten_responses(bodies: DataFrame, body: str = "body", ingest_ts: str = "ingest_ts") -> DataFrame:

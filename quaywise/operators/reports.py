@@ -52,7 +52,7 @@ def station_ranks(cells: DataFrame, sort_hour: str) -> DataFrame:
     ranked = global_row_number(
         keyed, [F.col("_sort_key").desc_nulls_last(), F.col("stop_name").asc_nulls_last()],
         "station_rank")
-    return ranked.select("stop_name", "station_rank")
+    return ranked.select("stop_name", F.col("station_rank").cast("int").alias("station_rank"))
 
 
 def order_stations_by_hour(cells: DataFrame, sort_hour: str) -> DataFrame:
@@ -71,7 +71,8 @@ def order_stations_by_hour(cells: DataFrame, sort_hour: str) -> DataFrame:
 
 def ordered_hour_report(hour_means: DataFrame) -> DataFrame:
     """Hour-by-hour report with ``hour_rank`` 1, 2, ... from the earliest hour."""
-    return global_row_number(hour_means, [F.col("window_start").asc_nulls_first()], "hour_rank")
+    ranked = global_row_number(hour_means, [F.col("window_start").asc_nulls_first()], "hour_rank")
+    return ranked.withColumn("hour_rank", F.col("hour_rank").cast("int"))
 
 
 def station_hour_matrix(cells: DataFrame, hours: tuple[str, ...] = HOURS_OF_DAY) -> DataFrame:
@@ -94,6 +95,7 @@ def progress_by_leg(positions: DataFrame) -> DataFrame:
 
 def ordered_leg_report(legs: DataFrame) -> DataFrame:
     """The leg report with ``leg_rank`` in ascending (destination, from_stop, to_stop), NULL first."""
-    return global_row_number(
+    ranked = global_row_number(
         legs, [F.col("destination").asc_nulls_first(), F.col("from_stop").asc_nulls_first(),
                F.col("to_stop").asc_nulls_first()], "leg_rank")
+    return ranked.withColumn("leg_rank", F.col("leg_rank").cast("int"))

@@ -12,12 +12,12 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quaywise.operators import delays, polls
+from quaywise.operators import delays, polls, quantiles
 from quaywise.plans import feed
 from quaywise.session import new_job_dir, new_table_name
 from quaywise.sources import catalog, tables
 from quaywise.sources.feed import write_messages
-from quaywise.sources.schema import HOURLY_COLUMNS, HOURLY_DELAYS, PASSAGES, VISIT_COLUMNS, VISITS
+from quaywise.sources.schema import DELAY_SUMMARIES, HOURLY_COLUMNS, HOURLY_DELAYS, PASSAGES, VISIT_COLUMNS, VISITS
 
 DELAYS_TABLE = "hourly_delays"
 PASSAGES_TABLE = "passages"
@@ -54,6 +54,17 @@ def publish_passage_table(spark: SparkSession, tables_dir: str, table: str | Non
                          PASSAGES_COMMENT)
 
 
+def delay_quantiles(spark: SparkSession, tables_dir: str, table: str | None = None) -> DataFrame:
+    """Typical and bad delays per station, by hour and for all hours together.
+
+    Stores one small summary per station and hour and answers from the stored summaries alone.
+    """
+    hourly = delays.compact_changelog(tables.delay_changelog(spark, tables_dir))
+    stored = publish_table(spark, quantiles.summarise_delays(hourly), table or new_table_name("delay_summaries"),
+                           DELAY_SUMMARIES, "Mergeable summaries of hourly delays per station and hour", layout="parquet")
+    return quantiles.delay_quantiles(stored)
+
+
 def flatten_feed_job(spark: SparkSession, tables_dir: str, visits_table: str | None = None,
                      quarantine_table: str | None = None) -> DataFrame:
     """Batch ingest: feed records -> visits table (replaced on rerun) + quarantine table.

@@ -48,6 +48,11 @@ def progress_by_leg(spark: SparkSession, tables_dir: str, as_of_s: int = DEFAULT
     return reports.progress_by_leg(current_leg_positions(spark, tables_dir, as_of_s))
 
 
+def leg_record_count(spark: SparkSession, tables_dir: str, as_of_s: int = DEFAULT_AS_OF_S) -> DataFrame:
+    """Number of position records per (destination, from_stop, to_stop) at ``as_of_s``."""
+    return reports.record_count(current_leg_positions(spark, tables_dir, as_of_s), ("destination", "from_stop", "to_stop"))
+
+
 def ordered_leg_report(spark: SparkSession, tables_dir: str, as_of_s: int = DEFAULT_AS_OF_S) -> DataFrame:
     """The leg report in its default order, as ``leg_rank``."""
     return reports.ordered_leg_report(progress_by_leg(spark, tables_dir, as_of_s))
@@ -105,6 +110,9 @@ PROGRESS_BY_LEG_SQL = f"""
 SELECT destination, from_stop, to_stop, sum(progress_pct) AS progress_sum
 FROM ({CURRENT_LEG_POSITIONS_SQL}) p GROUP BY ALL"""
 
+LEG_RECORD_COUNT_SQL = f"""
+SELECT destination, from_stop, to_stop, count(*) AS records FROM ({CURRENT_LEG_POSITIONS_SQL}) p GROUP BY ALL"""
+
 ORDERED_LEG_REPORT_SQL = f"""
 SELECT *, CAST(row_number() OVER (ORDER BY destination ASC NULLS FIRST, from_stop ASC NULLS FIRST,
                                   to_stop ASC NULLS FIRST) AS INTEGER) AS leg_rank

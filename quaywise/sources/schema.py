@@ -21,30 +21,36 @@ MONITORED_CALL = T.StructType([
     T.StructField("ExpectedArrivalTime", T.StringType()),
 ])
 
-STOP_VISIT = T.StructType([
-    T.StructField("MonitoringRef", T.StructType([T.StructField("value", T.StringType())])),
-    T.StructField("MonitoredVehicleJourney", T.StructType([
-        T.StructField("FramedVehicleJourneyRef", T.StructType([
-            T.StructField("DatedVehicleJourneyRef", T.StringType()),
+_VALUE = T.StructType([T.StructField("value", T.StringType())])
+
+
+def response_schema(*journey_fields: T.StructField) -> T.StructType:
+    """Schema of one stop-monitoring response, with further fields of ``MonitoredVehicleJourney`` if given."""
+    visit = T.StructType([
+        T.StructField("MonitoringRef", _VALUE),
+        T.StructField("MonitoredVehicleJourney", T.StructType([
+            T.StructField("FramedVehicleJourneyRef", T.StructType([
+                T.StructField("DatedVehicleJourneyRef", T.StringType()),
+            ])),
+            T.StructField("MonitoredCall", MONITORED_CALL),
+            *journey_fields,
         ])),
-        T.StructField("MonitoredCall", MONITORED_CALL),
-    ])),
-])
+    ])
+    delivery = T.StructType([T.StructField("MonitoredStopVisit", T.ArrayType(visit))])
+    return T.StructType([
+        T.StructField("Siri", T.StructType([
+            T.StructField("ServiceDelivery", T.StructType([
+                T.StructField("ResponseTimestamp", T.StringType()),
+                T.StructField("StopMonitoringDelivery", T.ArrayType(delivery)),
+            ])),
+        ])),
+    ])
 
-DELIVERY = T.StructType([
-    T.StructField("MonitoredStopVisit", T.ArrayType(STOP_VISIT)),
-])
 
 # One SIRI StopMonitoring response: one element of an envelope's ``data`` array,
 # or the body of one single-stop HTTP poll.
-RESPONSE = T.StructType([
-    T.StructField("Siri", T.StructType([
-        T.StructField("ServiceDelivery", T.StructType([
-            T.StructField("ResponseTimestamp", T.StringType()),
-            T.StructField("StopMonitoringDelivery", T.ArrayType(DELIVERY)),
-        ])),
-    ])),
-])
+RESPONSE = response_schema()
+RESPONSE_WITH_LINE = response_schema(T.StructField("LineRef", _VALUE))
 
 # Raw Kafka records, as the Kafka source delivers them.
 FEED_RECORDS = T.StructType([
@@ -98,6 +104,22 @@ PASSAGES = T.StructType([
     T.StructField("expected_arrival_s", T.LongType()),
 ])
 
+HISTORY = T.StructType([
+    T.StructField("journey_ref", T.StringType()),
+    T.StructField("stop_ref", T.StringType()),
+    T.StructField("valid_from_s", T.LongType()),
+    T.StructField("valid_to_s", T.LongType()),
+    T.StructField("expected_departure_s", T.LongType()),
+    T.StructField("sweeps", T.LongType()),
+])
+
+DELAY_SUMMARIES = T.StructType([
+    T.StructField("stop_name", T.StringType()),
+    T.StructField("window_start", T.StringType()),
+    T.StructField("delays", T.LongType()),
+    T.StructField("summary", T.BinaryType()),
+])
+
 POSITION_COLUMNS = [
     "journey_ref", "from_stop", "destination", "expected_departure_s", "as_of_s",
     "to_stop", "next_destination", "expected_arrival_s", "progress_pct",

@@ -37,6 +37,11 @@ def feed_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spread(read_table(spark, tables_dir, "feed_records"))
 
 
+def relay_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Kafka records of the standby poller, which watches the same stops in sweeps of its own."""
+    return spread(read_table(spark, tables_dir, "relay_records"))
+
+
 def stop_responses(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Landing log of single-stop HTTP polls."""
     return read_table(spark, tables_dir, "stop_responses")

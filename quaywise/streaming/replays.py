@@ -14,7 +14,7 @@ from quaywise.plans.publish import PASSAGES_COMMENT, DELAYS_COMMENT
 from quaywise.session import new_job_dir, new_table_name
 from quaywise.sources import catalog, tables
 from quaywise.sources.schema import HOURLY_COLUMNS, HOURLY_DELAYS, PASSAGE_COLUMNS, PASSAGES, VISIT_COLUMNS
-from quaywise.streaming import jobs
+from quaywise.streaming import jobs, revisions
 
 REPLAY = {"availableNow": True}
 
@@ -102,3 +102,11 @@ def bounded_passage_job(spark: SparkSession, tables_dir: str, table: str | None
                                          REPLAY)
     jobs.await_all([query])
     return jobs.compact_passage_changelog(catalog.scan_table(spark, table))
+
+
+def prediction_revisions_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each change of a train's predicted departure, as appended to a durable table by the stream."""
+    root = new_job_dir(spark, "prediction_revisions")
+    messages = jobs.feed_messages(spark, *feed_source(spark, tables_dir), keep_position=True)
+    jobs.await_all([revisions.start_prediction_revisions(messages, f"{root}/revisions", f"{root}/checkpoint", REPLAY)])
+    return spark.read.schema(revisions.REVISIONS).parquet(f"{root}/revisions")
