@@ -34,14 +34,14 @@ WORD = r"[^ \t.,;:!?\n\x0B\f\r]+"
 BASES = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F], np.uint64)  # odd, so that their powers can be undone
 FILTER_BITS = 1 << 27
 TALLY = ["print", "proof", "a", "first", "last"]
-TOKENS = 1_000_000  # tokens whose phrases are counted at once
+TOKENS = 400_000  # tokens whose phrases are counted at once
 
 
 class WordHashes(dict):
     """Two 64-bit hashes per word, side by side; zeros for the end of a piece."""
 
     def __missing__(self, word: bytes) -> bytes:
-        if len(self) > 1_000_000:
+        if len(self) >= 300_000:
             self.clear()
         self[word] = value = bytes(16) if word == b"\n" else blake2b(word, digest_size=16).digest()
         return value
@@ -154,7 +154,7 @@ def write_out(docs: DataFrame, counted: DataFrame) -> DataFrame:
     """``lang, size, phrase, a``: the counted phrases as texts, read in both documents that their pointers name."""
     pointers = counted.select(F.explode(F.array_distinct(F.array("first", "last"))).alias("place"), "print", "proof", "a", "size")
     wanted = saved(pointers.groupBy("place").agg(F.sort_array(F.collect_list(F.struct("size", "print", "proof", "a"))).alias("wanted")), "pointers")
-    sources = docs.join(broadcast_if_small(wanted, 200_000), "place").select("text", "lang", "wanted")
+    sources = docs.join(wanted, "place").select("text", "lang", "wanted")
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -205,7 +205,7 @@ def cut_scores(phrases: DataFrame) -> DataFrame:
     cuts = phrases.where("size > 1").withColumn("k", F.explode(F.sequence(F.lit(1), F.col("size") - 1)))
     left = F.array_join(F.slice(F.split("phrase", " "), 1, F.col("k")), " ")
     cuts = cuts.withColumn("left", left).withColumn("right", F.expr("substring(phrase, length(left) + 2)"))
-    known = broadcast_if_small(phrases, 500_000)
+    known = broadcast_if_small(phrases, 100_000)
     for side, count in (("left", "l"), ("right", "r")):
         cuts = cuts.join(known.select("lang", F.col("phrase").alias(side), F.col("a").alias(count)), ["lang", side])
     score = F.expr("cast(a as decimal(15)) * cast(a as decimal(15)) * 1000000BD div (cast(l as decimal(15)) * cast(r as decimal(15)))")
