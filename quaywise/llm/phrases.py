@@ -158,21 +158,28 @@ def write_out(docs: DataFrame, counted: DataFrame) -> DataFrame:
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for text, lang, listed in zip(batch["text"].cast(pa.binary()), batch["lang"].to_pylist(), batch["wanted"]):
-                wanted = {name: listed.values.field(name).to_numpy() for name in ("size", "print", "proof", "a")}
+            listed = batch["wanted"].flatten()
+            every = {name: listed.field(name).to_numpy() for name in ("size", "print", "proof", "a")}
+            pairs, ends = np.stack([every["print"], every["proof"]], 1), np.cumsum(batch["wanted"].value_lengths().to_numpy())
+            taken, phrases, langs, start = [], [], [], 0
+            for text, lang, end in zip(batch["text"].cast(pa.binary()), batch["lang"].to_pylist(), ends.tolist()):
                 words = tokens_of(text.as_py())
                 prints = Fingerprints(b"".join(map(word_hashes().__getitem__, words)), np.full(len(words), seed_of(lang), np.uint64))
-                sizes, sought, a = wanted["size"], np.stack([wanted["print"], wanted["proof"]], 1), wanted["a"]
-                for n in np.unique(sizes).tolist():
-                    found, rows = prints.of(n).view(np.int64), np.flatnonzero(sizes == n)
-                    order = np.argsort(found[:, 0], kind="stable")
-                    at = order[np.searchsorted(found[order, 0], sought[rows, 0]).clip(max=len(order) - 1)] if len(order) else rows[:0]
-                    same = (found[at] == sought[rows[:len(at)]]).all(1)
-                    rows = rows[:len(at)][same]
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array([lang] * len(rows), pa.string()), pa.array([n] * len(rows), pa.int32()), pa.array(sought[rows, 0]),
-                         pa.array(sought[rows, 1]), pa.array([b" ".join(words[i:i + n]) for i in at[same]], pa.binary()).cast(pa.string()),
-                         pa.array(a[rows])], ["lang", "size", "print", "proof", "phrase", "a"])
+                cuts = start + np.searchsorted(every["size"][start:end], np.arange(1, every["size"][end - 1] + 2))
+                for n, (low, high) in enumerate(zip(cuts.tolist(), cuts[1:].tolist()), 1):  # in order of size, then fingerprint
+                    found = prints.of(n).view(np.int64) if high > low else pairs[:0]
+                    rows = low + np.searchsorted(pairs[low:high, 0], found[:, 0]).clip(max=max(0, high - low - 1))
+                    at = np.flatnonzero((found == pairs[rows]).all(1))
+                    places = dict(zip(rows[at].tolist(), at.tolist()))
+                    taken += places
+                    phrases += [b" ".join(words[i:i + n]) for i in places.values()]
+                langs += [lang] * (len(taken) - len(langs))
+                start = end
+            rows = np.array(taken, np.int64)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(langs, pa.string()), *(pa.array(every[name][rows]) for name in ("size", "print", "proof")),
+                 pa.array(phrases, pa.binary()).cast(pa.string()), pa.array(every["a"][rows])],
+                ["lang", "size", "print", "proof", "phrase", "a"])
 
     texts = sources.mapInArrow(read, "lang string, size int, print long, proof long, phrase string, a long")
     agreed = texts.groupBy("print", "proof", "size").agg(
