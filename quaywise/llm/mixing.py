@@ -109,34 +109,56 @@ def whole_copies(cells: pd.DataFrame, most: int) -> pd.DataFrame:
     return cells.assign(copies=copies)[["source", "size", "part", "docs", "copies"]]
 
 
+def cell(parts: int) -> Column:
+    """What decides a document's rate: its source and number of words. The hash of its id deals equal ones over ``parts``."""
+    size = F.coalesce(F.regexp_count("text", F.lit(WORD_PATTERN)), F.lit(0)).cast("long")
+    return F.struct("source", size.alias("size"), F.pmod(F.xxhash64("doc_id"), F.lit(parts)).cast("int").alias("part"))
+
+
+def plan_copies(cells: DataFrame, weights: tuple[float, ...], share: float, most: int) -> tuple[DataFrame, DataFrame]:
+    """``cell, docs, copies`` for each different ``cell`` of the documents, and the sources' targets."""
+    targets = saved(source_targets(cells.select("cell.*"), weights, share, float(most)), "targets")
+    lengths = cells.select("cell.*").groupBy("source", "size", "part").agg(F.count("*").alias("docs"))
+    taken = balance(lengths, targets, most=float(most)).groupBy("source").applyInPandas(
+        lambda rows: whole_copies(rows, most), "source string, size long, part int, docs long, copies long")
+    return taken.select(F.struct("source", "size", "part").alias("cell"), "docs", "copies"), targets
+
+
+def deal_copies(rows: DataFrame, taken: DataFrame, *ties: Column) -> DataFrame:
+    """``rows`` with their own ``copies``: the first ones of a cell, by hashed id, get one more."""
+    rank = F.row_number().over(Window.partitionBy("cell").orderBy(F.xxhash64("doc_id", F.lit(1)), "doc_id", *ties)) - 1
+    extra = F.when(F.col("rank") < F.col("copies") % F.col("docs"), 1).otherwise(0)
+    return (rows.withColumn("rank", rank).join(taken, "cell")
+            .withColumn("copies", F.floor(F.col("copies") / F.col("docs")) + extra).drop("rank", "docs"))
+
+
 def mix(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, share: float = 1.5, most: int = 2,
         parts: int = 32) -> DataFrame:
     """Copies to take of each document: ``doc_id, source, size, source_size, target, copies``.
 
     ``size`` is the number of words; a NULL text has none. NULL is a source like any
-    other. A document of no words may be taken or not. Repeated rows each count. Documents of one source
-    and length are dealt over ``parts`` by the hash of their id, so that many equal
-    ones are ranked in many tasks; the rank decides who gets one copy more.
+    other. A document of no words may be taken or not. Repeated rows each count.
     """
-    sizes = saved(docs.select(
-        "doc_id", "source", F.coalesce(F.regexp_count("text", F.lit(WORD_PATTERN)), F.lit(0)).cast("long").alias("size"),
-        F.pmod(F.xxhash64("doc_id"), F.lit(parts)).cast("int").alias("part")), "sizes")
-    targets = saved(source_targets(sizes, weights, share, float(most)), "targets")
-    lengths = sizes.groupBy("source", "size", "part").agg(F.count("*").alias("docs"))
-    rated = balance(lengths, targets, most=float(most))
-
-    cell = ["source", "size", "part"]
-    taken = rated.groupBy("source").applyInPandas(
-        lambda cells: whole_copies(cells, most), "source string, size long, part int, docs long, copies long")
-    rank = F.row_number().over(Window.partitionBy(*cell).orderBy(F.xxhash64("doc_id", F.lit(1)), "doc_id")) - 1
-    same = [F.col("d." + c).eqNullSafe(F.col("c." + c)) for c in cell]
-    each = sizes.withColumn("rank", rank).alias("d").join(taken.alias("c"), same)
-    extra = F.when(F.col("rank") < F.col("copies") % F.col("docs"), 1).otherwise(0)
-    return (each.select("doc_id", "d.source", "d.size", (F.floor(F.col("copies") / F.col("docs")) + extra).alias("copies"))
-            .alias("d").join(targets.alias("t"), F.col("d.source").eqNullSafe(F.col("t.source")))
+    cells = saved(docs.select("doc_id", cell(parts).alias("cell")), "sizes")
+    taken, targets = plan_copies(cells, weights, share, most)
+    return (deal_copies(cells, taken).select("doc_id", "cell.source", "cell.size", "copies").alias("d")
+            .join(targets.alias("t"), F.col("d.source").eqNullSafe(F.col("t.source")))
             .select("doc_id", "d.source", "size", "source_size", "target", "copies"))
 
 
+def take_documents(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, share: float = 1.5, most: int = 2,
+                   parts: int = 32) -> DataFrame:
+    """``docs`` as the mix takes them: each row left out, kept or repeated, at most ``most`` times.
+
+    Rows travel whole, so NULL and repeated ids and columns of any name do no harm.
+    ``docs`` is read twice and must give the same rows both times.
+    """
+    rows = docs.select("doc_id", cell(parts).alias("cell"), F.struct("*").alias("document"))
+    taken, _ = plan_copies(saved(rows.select("cell"), "sizes"), weights, share, most)
+    return (deal_copies(rows, taken, F.xxhash64("document.text")).where("copies > 0")
+            .select("document", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int")))).select("document.*"))
+
+
 def mix_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Words the mix takes of each document, against its source's target."""
     return mix(read_documents(spark, tables_dir)).select(

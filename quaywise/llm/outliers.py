@@ -84,7 +84,7 @@ def statistics_vector() -> list[Column]:
 
 def group_keys(stats: DataFrame, least: int) -> DataFrame:
     """``lang, source, grp``: groups of fewer than ``least`` texts join those of their language,
-    then those of all languages; what is still smaller has no group."""
+    then those of all languages; what is still smaller is measured against ``all`` texts."""
     counts = stats.groupBy("lang", "source").agg(F.count("*").alias("n"))
     small = F.when(F.col("n") < least, F.col("n"))
     pooled = counts.withColumn("pool", F.when(F.col("n") < least, F.sum(small).over(Window.partitionBy("lang"))))
@@ -92,7 +92,7 @@ def group_keys(stats: DataFrame, least: int) -> DataFrame:
     pooled = pooled.withColumn("rest", F.when(F.col("pool") < least, F.sum(rest).over(Window.partitionBy())))
     return pooled.select("lang", "source", F.when(F.col("n") >= least, F.to_json(F.struct("lang", "source")))
                          .when(F.col("pool") >= least, F.to_json(F.struct("lang")))
-                         .when(F.col("rest") >= least, F.lit("rest")).alias("grp"))
+                         .when(F.col("rest") >= least, F.lit("rest")).otherwise(F.lit("all")).alias("grp"))
 
 
 def squared_distance() -> Column:
@@ -130,7 +130,7 @@ def concentrate(rows: DataFrame, steps: int) -> DataFrame:
         F.array(*(spread[i] if i == j else F.lit(0.0) for i in range(SIZE) for j in range(SIZE))).alias("root")), "centres")
     for _ in range(steps):
         measured = rows.join(model, "grp").select("grp", "v", squared_distance().alias("d"))
-        limits = measured.groupBy("grp").agg(F.percentile_approx("d", KEPT_SHARE).alias("limit"))
+        limits = saved(measured.groupBy("grp").agg(F.percentile_approx("d", KEPT_SHARE).alias("limit")), "limits")
         model = saved(estimate(measured.join(limits, "grp").where("d <= limit")), "centres")
     return model
 
@@ -150,8 +150,9 @@ def judge(docs: DataFrame, farthest: float = RARE ** 0.5, least: int = 200, step
 
     Fixed rules reject texts of fewer than 20 words and texts of which more than 30% is
     repeated; the rest is rejected beyond ``farthest`` standard deviations from its
-    group's centre, by default where one in a thousand normal points would lie. NULL languages and sources form groups of their own. Without
-    ``least`` texts to learn from, only the fixed rules apply. Repeated rows each count.
+    group's centre, by default where one in a thousand normal points would lie. NULL languages
+    and sources form groups of their own. Texts left over in groups of fewer than ``least`` are
+    measured against the estimates of all texts together. Repeated rows each count.
     """
     failed = (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
     stats = saved(text_statistics(docs).withColumn("base_failed", failed)
@@ -159,7 +160,9 @@ def judge(docs: DataFrame, farthest: float = RARE ** 0.5, least: int = 200, step
     groups = saved(group_keys(stats.where(~F.col("base_failed")), least), "groups")
     same = F.col("s.lang").eqNullSafe(F.col("g.lang")) & F.col("s.source").eqNullSafe(F.col("g.source"))
     grouped = stats.alias("s").join(groups.alias("g"), same, "left").select("s.*", "g.grp")
-    learned = grouped.where(~F.col("base_failed") & F.col("grp").isNotNull()).select("grp", "v")
+    learned = grouped.where(~F.col("base_failed")).select("grp", "v")
+    if not groups.where("grp = 'all'").isEmpty():
+        learned = learned.where("grp != 'all'").unionByName(learned.withColumn("grp", F.lit("all")))
     model = widen(learned, concentrate(learned, steps))
     return (grouped.join(model, "grp", "left").withColumn("distance", F.sqrt(squared_distance()))
             .withColumn("kept", ~F.col("base_failed") & (F.coalesce("distance", F.lit(0.0)) <= farthest))

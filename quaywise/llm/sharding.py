@@ -82,19 +82,29 @@ def find_splitters(sizes: DataFrame, shards: int, tolerance: float = 0.005) -> l
         below |= zip(bounds, zip(accumulate(n for n, _ in parts), accumulate(size for _, size in parts)))
 
 
-def into_shards(docs: DataFrame, shards: int, tolerance: float = 0.005) -> DataFrame:
+def into_shards(docs: DataFrame, shards: int, tolerance: float = 0.005, piece_bytes: int = 64 << 20) -> DataFrame:
     """``docs`` with ``size`` (UTF-8 bytes of the text plus 8), ``shard`` and ``slot`` (0, 1, ... in each shard).
 
+    A shard's rows are numbered in pieces of about ``piece_bytes`` or less, dealt by hash; each
+    piece starts where the one before ends, so no task has to hold or sort a whole shard.
+
     A NULL text counts as empty; NULL ids and repeated rows are placed like any
     other. An empty table stays empty. Input columns of the added names are replaced.
     """
     sized = docs.withColumns({
         "size": F.coalesce(F.octet_length("text"), F.lit(0)).cast("long") + 8, "_key": text_key()})
-    splitters = find_splitters(saved(sized.select(F.col("_key").alias("key"), "size"), "shard-sizes"), shards, tolerance)
-    in_shard = Window.partitionBy("shard").orderBy("_key", "doc_id")
-    return (sized.withColumn("shard", count_below("_key", [min(s, (1 << 63) - 1) for s in splitters]).cast("int"))
-            .withColumn("slot", F.row_number().over(in_shard).cast("long") - 1)
-            .drop("_key"))
+    sizes = saved(sized.select("_key", "size"), "shard-sizes")
+    splitters = find_splitters(sizes.withColumnRenamed("_key", "key"), shards, tolerance)
+    pieces = max(16, (sizes.agg(F.sum("size")).first()[0] or 0) // (shards * piece_bytes) + 1)
+    place = {"shard": count_below("_key", [min(s, (1 << 63) - 1) for s in splitters]).cast("int"),
+             "_piece": F.pmod(F.xxhash64("_key"), F.lit(pieces))}
+    earlier = Window.partitionBy("shard").orderBy("_piece").rowsBetween(Window.unboundedPreceding, -1)
+    starts = (sizes.withColumns(place).groupBy("shard", "_piece").agg(F.count("*").alias("_n"))
+              .select("shard", "_piece", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_start")))
+    in_piece = Window.partitionBy("shard", "_piece").orderBy("_key", "doc_id")
+    return (sized.withColumns(place).withColumn("slot", F.row_number().over(in_piece).cast("long") - 1)
+            .join(starts, ["shard", "_piece"]).withColumn("slot", F.col("slot") + F.col("_start"))
+            .select(*docs.drop("size", "shard", "slot").columns, "size", "shard", "slot"))
 
 
 def shard_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -10,6 +10,7 @@ import uuid
 import numpy as np
 import pytest
 import tiktoken
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from quaywise.llm import (boosting, byte_pairs, id_coder, language, links, mixing, near_texts, outliers, personal_data,
@@ -166,8 +167,15 @@ def symbol_texts(rng, clean, junk):
     return texts[:clean] + [t.replace(" ", "# ") for t in texts[clean:]]
 
 
-def test_texts_with_many_symbols_are_outliers(spark):
-    docs = frame(spark, symbol_texts(random.Random(9), 290, 10))
+@pytest.mark.parametrize("clean", [290, 180])
+def test_texts_with_many_symbols_are_outliers(spark, clean):
+    docs = frame(spark, symbol_texts(random.Random(9), clean, 10))
+    kept = {r.doc_id: r.kept for r in outliers.judge(docs).collect()}
+    assert sum(kept[i] for i in range(clean)) >= clean - 3 and not any(kept[i] for i in range(clean, clean + 10))
+
+
+def test_a_few_texts_of_another_language_are_measured_against_all(spark):
+    docs = frame(spark, symbol_texts(random.Random(9), 290, 10)).withColumn("lang", F.expr("if(doc_id >= 280, 'xx', 'en')"))
     kept = {r.doc_id: r.kept for r in outliers.judge(docs).collect()}
     assert sum(kept[i] for i in range(290)) >= 287 and not any(kept[i] for i in range(290, 300))
 
