@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from quaywise.functions.times import departure_delay, iso_to_epoch
-from quaywise.sources.schema import RESPONSE, RESPONSE_WITH_LINE, VISIT_COLUMNS
+from quaywise.sources.schema import DETAILED_RESPONSE, RESPONSE, VISIT_COLUMNS
 
 
 # What a text must keep to, to count as JSON; "broken" is NULL when all of it fitted the schema it was read with.
@@ -101,15 +101,15 @@ def _deliveries(response: Column) -> Column:
 
 
 def responses_to_visits(responses: DataFrame, response: Column | str = "response",
-                        ingest_ts: str = "ingest_ts", carry: tuple[str, ...] = (), line: bool = False) -> DataFrame:
+                        ingest_ts: str = "ingest_ts", carry: tuple[str, ...] = (), details: bool = False) -> DataFrame:
     """One response per row -> one visit per (delivery, visit, name, headsign).
 
     Shared by the Kafka feed (responses exploded from envelopes) and the landing
     log (one response body per row). ``response`` is a parsed response column or
     an expression; it is consumed directly by the first ``explode`` so a parsing
     expression appears once in the plan. ``carry`` names extra columns kept on
-    every visit, such as the record's partition and offset; ``line`` adds ``line_ref``
-    as the last column and needs responses parsed with it.
+    every visit, such as the record's partition and offset; ``details`` adds ``line_ref``
+    and ``aimed_arrival_s`` as the last columns and needs responses parsed with them.
     """
     response = F.col(response) if isinstance(response, str) else response
     carried = [F.col(c) for c in carry]
@@ -131,12 +131,12 @@ def responses_to_visits(responses: DataFrame, response: Column | str = "response
         call["AimedDepartureTime"].alias("aimed"),
         call["ExpectedDepartureTime"].alias("expected"),
         call["ExpectedArrivalTime"].alias("expected_arrival"),
-        *([F.col("v")["MonitoredVehicleJourney"]["LineRef"]["value"].alias("line_ref")] if line else []),
+        *([F.col("v")["MonitoredVehicleJourney"]["LineRef"]["value"].alias("line_ref"),
+           call["AimedArrivalTime"].alias("aimed_arrival")] if details else []),
     )
     labelled = (picked
                 .withColumn("names", F.explode("names"))
                 .withColumn("headsigns", F.explode("headsigns")))
-    extra = ["line_ref"] if line else []
     typed = labelled.select(
         *carried,
         "journey_ref", "stop_ref",
@@ -146,25 +146,25 @@ def responses_to_visits(responses: DataFrame, response: Column | str = "response
         iso_to_epoch("aimed").alias("aimed_departure_s"),
         iso_to_epoch("expected").alias("expected_departure_s"),
         iso_to_epoch("expected_arrival").alias("expected_arrival_s"),
-        *extra,
+        *(["line_ref", iso_to_epoch("aimed_arrival").alias("aimed_arrival_s")] if details else []),
     )
     return typed.withColumn(
         "delay_s", departure_delay("expected_departure_s", "aimed_departure_s")
-    ).select(*carry, *VISIT_COLUMNS, *extra)
+    ).select(*carry, *VISIT_COLUMNS, *(["line_ref", "aimed_arrival_s"] if details else []))
 
 
-def flatten_visits(messages: DataFrame, carry: tuple[str, ...] = (), line: bool = False) -> DataFrame:
+def flatten_visits(messages: DataFrame, carry: tuple[str, ...] = (), details: bool = False) -> DataFrame:
     """Decoded messages ``(value string, ingest_ts)`` -> typed visits.
 
     Columns: journey_ref, stop_ref, stop_name, destination, ingest_ts,
     aimed_departure_s, expected_departure_s, expected_arrival_s, delay_s
-    (after any ``carry`` columns), and line_ref if ``line`` is set. The message is
+    (after any ``carry`` columns), then line_ref and aimed_arrival_s with ``details``. The message is
     parsed inside the first ``explode``; repeated records give repeated rows. Works
     on streams, too.
     """
-    responses = messages.select(*carry, F.explode(parse_envelopes(messages, RESPONSE_WITH_LINE if line else RESPONSE))
+    responses = messages.select(*carry, F.explode(parse_envelopes(messages, DETAILED_RESPONSE if details else RESPONSE))
                                 .alias("response"), "ingest_ts")
-    return responses_to_visits(responses, carry=carry, line=line)
+    return responses_to_visits(responses, carry=carry, details=details)
 
 
 def flatten_responses(bodies: DataFrame, body: str = "body", ingest_ts: str = "ingest_ts") -> DataFrame:

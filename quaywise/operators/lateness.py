@@ -48,19 +48,25 @@ def record_watermarks(records: DataFrame, delay_s: int = 10,
                     (earlier - F.make_dt_interval(secs=F.lit(delay_s))).alias("watermark_ts")))
 
 
-def late_dropped_visits(messages: DataFrame, delay_s: int = 10, duration: str = HOUR) -> DataFrame:
-    """Visits whose hour window ends at or before their record's watermark, with that watermark.
+def late_records(messages: DataFrame, delay_s: int = 10, duration: str = HOUR) -> DataFrame:
+    """``partition, offset, watermark_ts`` of the records whose hour window ends at or before their watermark.
 
-    Input: decoded messages with ``partition, offset, value, ingest_ts``. All
-    visits of a record share its time, so lateness is decided per record first,
-    on one narrow row per record with visits; only the (few) late records are
-    then flattened, found by a join that broadcasts them when they are under a bound.
+    All visits of a record share its time, so lateness is decided on one narrow row per
+    record with visits. The result is marked for broadcast when it is under a bound.
     """
     with_visits = materialize(messages.where(has_visits()).select("partition", "offset", "ingest_ts"))
-    late_records = (record_watermarks(with_visits, delay_s)
-                    .withColumn("_w", hour_window("ingest_ts", duration))
-                    .where(F.col("_w")["end"] <= F.col("watermark_ts"))
-                    .select("partition", "offset", "watermark_ts"))
-    late_records = broadcast_if_small(late_records, MAX_BROADCAST_RECORDS)
-    return flatten_visits(messages.join(late_records, ["partition", "offset"]),
+    late = (record_watermarks(with_visits, delay_s)
+            .withColumn("_w", hour_window("ingest_ts", duration))
+            .where(F.col("_w")["end"] <= F.col("watermark_ts"))
+            .select("partition", "offset", "watermark_ts"))
+    return broadcast_if_small(late, MAX_BROADCAST_RECORDS)
+
+
+def late_dropped_visits(messages: DataFrame, delay_s: int = 10, duration: str = HOUR) -> DataFrame:
+    """Visits of late records, with the watermark that closed their hour.
+
+    Input: decoded messages with ``partition, offset, value, ingest_ts``. Only the
+    (few) late records are flattened.
+    """
+    return flatten_visits(messages.join(late_records(messages, delay_s, duration), ["partition", "offset"]),
                           carry=("watermark_ts",)).select(*VISIT_COLUMNS, "watermark_ts")

@@ -26,7 +26,7 @@ def station_wait_times(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def line_punctuality(spark: SparkSession, tables_dir: str, late_s: int = 300) -> DataFrame:
     """Punctuality per line and timetabled hour."""
-    return calls.line_punctuality(flatten_visits(feed.messages(spark, tables_dir), line=True), late_s)
+    return calls.line_punctuality(flatten_visits(feed.messages(spark, tables_dir), details=True), late_s)
 
 
 # Reference SQL (DuckDB dialect) over the tables registered as views under their names.
@@ -56,13 +56,16 @@ SELECT stop_name, destination, strftime(make_timestamp((s - s % 3600) * 1000000)
        count(*) AS gaps, avg(gap) AS mean_gap_s, sum(gap * gap) / (2 * sum(gap)) AS mean_wait_s
 FROM gaps WHERE gap IS NOT NULL GROUP BY ALL"""
 
-# The visits' line travels with them from the picked leaves on.
-_LINE_VISITS_CTE = (feed.FEED_VISITS_CTE
-                    .replace("AS journey_ref,\n", "AS journey_ref,\n    json_extract_string(vv, "
-                             "'$.MonitoredVehicleJourney.LineRef.value') AS line_ref,\n", 1)
-                    .replace("SELECT journey_ref, stop_ref,", "SELECT line_ref, journey_ref, stop_ref,", 1))
+# The visits' line and timetabled arrival travel with them from the picked leaves on.
+DETAILED_VISITS_CTE = (feed.FEED_VISITS_CTE
+                       .replace("AS journey_ref,\n", """AS journey_ref,
+    json_extract_string(vv, '$.MonitoredVehicleJourney.LineRef.value') AS line_ref,
+    json_extract_string(vv, '$.MonitoredVehicleJourney.MonitoredCall.AimedArrivalTime') AS aa,
+""", 1)
+                       .replace("SELECT journey_ref, stop_ref,",
+                                f"SELECT line_ref, {feed.ISO_EPOCH_SQL.format(t='aa')} AS aimed_arrival_s, journey_ref, stop_ref,", 1))
 
-LINE_PUNCTUALITY_SQL = _LINE_VISITS_CTE + f""",
+LINE_PUNCTUALITY_SQL = DETAILED_VISITS_CTE + f""",
 calls AS ({latest_calls_sql(['line_ref', 'aimed_departure_s', 'expected_departure_s'])}),
 delays AS (SELECT *, expected_departure_s - aimed_departure_s AS d, aimed_departure_s AS a FROM calls WHERE a IS NOT NULL)
 SELECT line_ref, strftime(make_timestamp((a - a % 3600) * 1000000), '%Y-%m-%d %H:%M:%S') AS hour_start,

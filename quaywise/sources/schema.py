@@ -13,26 +13,26 @@ from pyspark.sql import types as T
 
 _LABEL = T.ArrayType(T.StructType([T.StructField("value", T.StringType())]))
 
-MONITORED_CALL = T.StructType([
+MONITORED_CALL = [
     T.StructField("StopPointName", _LABEL),
     T.StructField("DestinationDisplay", _LABEL),
     T.StructField("AimedDepartureTime", T.StringType()),
     T.StructField("ExpectedDepartureTime", T.StringType()),
     T.StructField("ExpectedArrivalTime", T.StringType()),
-])
+]
 
 _VALUE = T.StructType([T.StructField("value", T.StringType())])
 
 
-def response_schema(*journey_fields: T.StructField) -> T.StructType:
-    """Schema of one stop-monitoring response, with further fields of ``MonitoredVehicleJourney`` if given."""
+def response_schema(journey_fields: tuple[T.StructField, ...] = (), call_fields: tuple[T.StructField, ...] = ()) -> T.StructType:
+    """Schema of one stop-monitoring response, with further fields of ``MonitoredVehicleJourney`` and its call if given."""
     visit = T.StructType([
         T.StructField("MonitoringRef", _VALUE),
         T.StructField("MonitoredVehicleJourney", T.StructType([
             T.StructField("FramedVehicleJourneyRef", T.StructType([
                 T.StructField("DatedVehicleJourneyRef", T.StringType()),
             ])),
-            T.StructField("MonitoredCall", MONITORED_CALL),
+            T.StructField("MonitoredCall", T.StructType([*MONITORED_CALL, *call_fields])),
             *journey_fields,
         ])),
     ])
@@ -50,7 +50,7 @@ def response_schema(*journey_fields: T.StructField) -> T.StructType:
 # One SIRI StopMonitoring response: one element of an envelope's ``data`` array,
 # or the body of one single-stop HTTP poll.
 RESPONSE = response_schema()
-RESPONSE_WITH_LINE = response_schema(T.StructField("LineRef", _VALUE))
+DETAILED_RESPONSE = response_schema((T.StructField("LineRef", _VALUE),), (T.StructField("AimedArrivalTime", T.StringType()),))
 
 # Raw Kafka records, as the Kafka source delivers them.
 FEED_RECORDS = T.StructType([
