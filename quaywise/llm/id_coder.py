@@ -1,10 +1,10 @@
 """Adaptive context-mixing range coder for token ids.
 
 A stream of ids is cut into blocks that are coded independently, each from a fresh
-model, and checked by their own checksum. For every id the ids that last followed the
-previous one (order 1) and the previous two (order 2) are guesses; their hit rates are
-mixed with learned weights into the probability that the guess is right. A wrong guess
-is followed by the id itself under adaptive frequencies of id classes (order 0).
+model, and checked by their own checksum. The chance of an id mixes three predictions: the id
+that last followed the previous two (order 2), the one that last followed the previous one
+(order 1), and how often each id occurs in the whole stream (order 0), a table stored once in front.
+How much the first two count is learned in each block from how often they were right.
 
 All blocks of a stream advance together, one id per step, as numpy arrays. The models
 use whole numbers only, so that every machine decodes what any other has coded.
@@ -12,176 +12,147 @@ use whole numbers only, so that every machine decodes what any other has coded.
 
 from __future__ import annotations
 
-import math
 import struct
-from zlib import crc32
+import zlib
 
 import numpy as np
 
 BLOCK = 2048
 SLOTS = 1024
+TOTAL_BITS = 22  # chances are parts of 2 ** 22
+LEAST = 9  # parts of the rarest id, so that one is left when orders 1 and 2 take seven eighths
 WORD = np.uint64(32)
-LOW_WORD = np.uint64(0xFFFFFFFF)
-# Logistic function and its inverse on probabilities of 12 bits and logits in 256ths.
-SQUASH = np.array([round(4095 / (1 + math.exp(-x / 256))) for x in range(-2048, 2048)], np.int32).clip(16, 4079)
-STRETCH = np.array([round(256 * math.log((p + 0.5) / (4095.5 - p))) for p in range(4096)], np.int32).clip(-2047, 2047)
-# Classes of ids: up to 7 one each, then four per power of two.
-CLASS_START = np.array([*range(8), *(m << e for e in range(1, 14) for m in range(4, 8) if m << e >= 8)], np.int64)
-CLASS_SIZE = np.diff(np.append(CLASS_START, 1 << 16))
-CLASS_OF = np.repeat(np.arange(len(CLASS_START)), CLASS_SIZE)
+WIDEST = np.uint64((1 << 64) - 1)
+ONE_WORD = np.uint64(1 << 32)
 
 
 class Model:
-    """One adaptive model per block, held as rows of arrays."""
+    """One adaptive model of orders 1 and 2 per block, held side by side in flat arrays."""
 
     def __init__(self, blocks: int):
-        self.rows = np.arange(blocks)
-        self.followers = np.zeros((2, blocks, SLOTS), np.int32)
-        self.trust = np.zeros((2, blocks, SLOTS), np.int8)  # how often in a row a follower was right, up to 3
-        self.hits = np.full((2, blocks, 4), 1024, np.int32)
-        self.weights = np.full((2, blocks), 1 << 15, np.int64)
-        self.counts = np.ones((blocks, len(CLASS_START)), np.int64)
+        self.notes = np.zeros((2, blocks * SLOTS), np.int64)  # 4 * follower + how often in a row it was right, up to 3
+        self.rates = np.zeros((2, blocks * 32), np.int64)  # of 65,536, by how far both notes are trusted and whether they agree
+        self.rates.reshape(2, blocks, 2, 4, 4)[0] = np.array([0, 1 << 13, 1 << 15, 3 << 14])[:, None]
+        self.rates.reshape(2, blocks, 2, 4, 4)[1, :, 0] = np.array([0, 1 << 11, 1 << 12, 1 << 13])
+        self.slots, self.kinds = np.arange(blocks) * SLOTS, np.arange(blocks) * 32
         self.last = self.last_but_one = np.zeros(blocks, np.int64)
 
-    def predict(self) -> tuple[np.ndarray, np.ndarray]:
-        """The guessed id of each block and the probability, of 4096, that it is right."""
-        slots = (self.last * 40503 >> 4) % SLOTS, ((self.last * 40503 + self.last_but_one * 60493) >> 5) % SLOTS
-        self.at = [(order, self.rows, slot) for order, slot in enumerate(slots)]
-        (first, second), trust = (self.followers[at] for at in self.at), [self.trust[at] for at in self.at]
-        self.rates = [(order, self.rows, trust[order]) for order in (0, 1)]
-        self.guess = np.where(trust[1] > 0, second, first)
-        self.agree = first == self.guess, second == self.guess
-        self.logits = [np.where(agree, STRETCH[self.hits[rate]], 0) for agree, rate in zip(self.agree, self.rates)]
-        mixed = (self.weights[0] * self.logits[0] + self.weights[1] * self.logits[1]) >> 16
-        self.chance = SQUASH[np.clip(mixed, -2048, 2047) + 2048]
-        return self.guess, self.chance
+    def predict(self) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """The ids that orders 2 and 1 expect in each block, and the parts of the total that each gets."""
+        self.at = (self.slots + ((self.last * 40503 + self.last_but_one * 60493 >> 5) & (SLOTS - 1)),
+                   self.slots + (self.last & (SLOTS - 1)))
+        self.found = second, first = [notes.take(at) for notes, at in zip(self.notes, self.at)]
+        self.ids = second >> 2, first >> 2
+        self.kind = self.kinds + ((self.ids[0] == self.ids[1]) * 16 + (second & 3) * 4 + (first & 3))
+        self.chances = [rates.take(self.kind) for rates in self.rates]
+        return *self.ids, *(chance * 56 + 1 for chance in self.chances)
 
     def update(self, ids: np.ndarray) -> None:
-        right = ids == self.guess
-        error = right * 4095 - self.chance
-        for order in (0, 1):
-            self.weights[order] += self.logits[order] * error >> 7
-            at, rate = self.at[order], self.rates[order]
-            follower, trust, hit = self.followers[at], self.trust[at], self.hits[rate]
-            same = follower == ids
-            self.hits[rate] = hit + ((same * 4095 - hit) >> 4)
-            self.trust[at] = np.where(same, np.minimum(trust + 1, 3), 0)
-            self.followers[at] = np.where(same | (trust == 0), ids, follower)
+        right = [ids == expected for expected in self.ids]
+        fresh = ids * 4 + 1
+        for order, (same, found) in enumerate(zip(right, self.found)):
+            self.notes[order][self.at[order]] = np.where(same, found + ((found & 3) < 3), fresh)
+        for order, counts in enumerate((right[0], right[1] > right[0])):  # order 1 counts where order 2 was wrong
+            self.rates[order][self.kind] = self.chances[order] + ((counts * 65535 - self.chances[order]) >> 5)
         self.last_but_one, self.last = self.last, ids
 
-    def class_ranges(self, rows: np.ndarray) -> np.ndarray:
-        """Cumulative class counts of some blocks, from 0 to their total."""
-        sums = np.zeros((len(rows), len(CLASS_START) + 1), np.int64)
-        np.cumsum(self.counts[rows], axis=1, out=sums[:, 1:])
-        return sums
-
-    def count(self, rows: np.ndarray, classes: np.ndarray) -> None:
-        self.counts[rows, classes] += 24
-
 
 class Range:
     """The coder's interval per block: 64 bits, moved on by whole 32-bit words without carries."""
 
     def __init__(self, blocks: int):
-        self.low = np.zeros(blocks, np.uint64)
-        self.width = np.full(blocks, np.iinfo(np.uint64).max, np.uint64)
+        self.low, self.width = np.zeros(blocks, np.uint64), np.full(blocks, WIDEST)
 
-    def narrow(self, rows: np.ndarray, start: np.ndarray, size: np.ndarray, unit: np.ndarray) -> np.ndarray:
-        """Take ``size`` parts from ``start`` of each interval; the rows whose first word is settled."""
-        low, width = self.low[rows] + unit * start.astype(np.uint64), unit * size.astype(np.uint64)
-        settled = ((low ^ (low + width - np.uint64(1))) >> WORD) == 0
-        short = ~settled & (width <= LOW_WORD)
-        width = np.where(short, (~low & LOW_WORD) + np.uint64(1), width)
-        self.low[rows], self.width[rows] = low, width
-        return rows[settled | short]
+    def narrow(self, unit: np.ndarray, start: np.ndarray, size: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Take ``size`` parts from ``start`` of each interval; the rows that move on by a word, and those words."""
+        self.low += unit * start.view(np.uint64)
+        self.width = unit * size.view(np.uint64)
+        rows = np.flatnonzero(self.width <= ONE_WORD)
+        low = self.low[rows]
+        width = np.minimum(self.width[rows], ONE_WORD - (low & (ONE_WORD - np.uint64(1))))  # never beyond the settled word
+        self.low[rows], self.width[rows] = low << WORD, np.where(width == ONE_WORD, WIDEST, width << WORD)
+        return rows, low >> WORD
 
-    def shift(self, rows: np.ndarray) -> None:
-        self.low[rows] <<= WORD
-        self.width[rows] = np.where(self.width[rows] > LOW_WORD, np.iinfo(np.uint64).max, self.width[rows] << WORD)
+
+def cumulative(counts: np.ndarray) -> np.ndarray:
+    """Where each id's parts start, from how often the ids occur; the last entry is the total."""
+    present = counts > 0
+    parts = present * LEAST + counts * ((1 << TOTAL_BITS) - LEAST * int(present.sum())) // int(counts.sum())
+    parts[counts.argmax()] += (1 << TOTAL_BITS) - int(parts.sum())
+    return np.append(0, np.cumsum(parts))
 
 
 def _blocks(n: int) -> tuple[int, int]:
     length = min(n, BLOCK)
-    return (-(-n // length) if n else 0), length
+    return -(-n // length), length
 
 
 def encode(ids: np.ndarray) -> bytes:
     """Code ids below 65,536; the last block is filled up with zeros."""
+    if not len(ids):
+        return struct.pack("<II", 0, 0)
     blocks, length = _blocks(len(ids))
-    table = np.zeros((length, blocks), np.int64)
-    table.T.flat[:len(ids)] = ids
-    model, interval, everyone = Model(blocks), Range(blocks), np.arange(blocks)
-    words, used = np.zeros((blocks, 2 * length + 2), np.uint32), np.zeros(blocks, np.int64)
-
-    def put(rows: np.ndarray, start: np.ndarray, size: np.ndarray, total: np.ndarray) -> None:
-        done = interval.narrow(rows, start, size, interval.width[rows] // total.astype(np.uint64))
-        words[done, used[done]] = interval.low[done] >> WORD
-        used[done] += 1
-        interval.shift(done)
-
-    for now in table:
-        guess, chance = model.predict()
-        right = now == guess
-        put(everyone, np.where(right, 0, chance), np.where(right, chance, 4096 - chance), np.full(blocks, 4096))
-        rows = np.flatnonzero(~right)
-        if len(rows):
-            kind, sums = CLASS_OF[now[rows]], model.class_ranges(rows)
-            each = np.arange(len(rows))
-            put(rows, sums[each, kind], sums[each, kind + 1] - sums[each, kind], sums[:, -1])
-            put(rows, now[rows] - CLASS_START[kind], np.ones(len(rows), int), CLASS_SIZE[kind])
-            model.count(rows, kind)
+    table = np.zeros((blocks, length), np.int64)
+    table.flat[:len(ids)] = ids
+    counts = np.bincount(table.ravel(), minlength=1 << 16)
+    starts = cumulative(counts)
+    model, interval, moved, words = Model(blocks), Range(blocks), [], []
+    for now in np.ascontiguousarray(table.T):
+        second, first, by_second, by_first = model.predict()
+        guessed = by_second + by_first
+        rest = (1 << TOTAL_BITS) - guessed
+        low, high = starts.take(now) * rest >> TOTAL_BITS, starts.take(now + 1) * rest >> TOTAL_BITS
+        is_second, is_first = now == second, now == first
+        start = np.where(is_second, 0, np.where(is_first, by_second, guessed + low))
+        size = np.where(is_second, by_second, np.where(is_first, by_first, high - low))
+        rows, settled = interval.narrow(interval.width >> np.uint64(TOTAL_BITS), start, size)
+        moved.append(rows)
+        words.append(settled)
         model.update(now)
-    for _ in range(2 * bool(blocks)):
-        words[everyone, used] = interval.low >> WORD
-        used += 1
-        interval.low <<= WORD
-    sums = [crc32(np.ascontiguousarray(block, "<u2")) for block in table.T]
-    return b"".join([struct.pack("<II", len(ids), blocks), used.astype("<u4").tobytes(), np.array(sums, "<u4").tobytes(),
-                     *(words[i, :n].astype("<u4").tobytes() for i, n in enumerate(used))])
+    moved += [np.arange(blocks)] * 2
+    words += [interval.low >> WORD, interval.low]
+    moved, words = np.concatenate(moved), np.concatenate(words).astype("<u4")
+    sums = [zlib.crc32(block) for block in table.astype("<u2")]
+    often = zlib.compress(counts.astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes())
+    return b"".join([struct.pack("<II", len(ids), len(often)), often, np.bincount(moved).astype("<u4").tobytes(),
+                     np.array(sums, "<u4").tobytes(), words[np.argsort(moved, kind="stable")].tobytes()])
 
 
 def decode(data: bytes) -> np.ndarray:
     """The ids that ``encode`` was given; an error names the block if its checksum is wrong."""
-    n, blocks = struct.unpack_from("<II", data)
+    n, often = struct.unpack_from("<II", data)
     if not n:
         return np.zeros(0, np.int64)
-    length = _blocks(n)[1]
-    used, sums = np.frombuffer(data, "<u4", 2 * blocks, 8).reshape(2, -1).astype(np.int64)
-    stream = np.append(np.frombuffer(data, "<u4", offset=8 + 8 * blocks), np.zeros(2, "<u4")).astype(np.uint64)
+    blocks, length = _blocks(n)
+    counts = np.frombuffer(zlib.decompress(data[8:8 + often]), np.uint8).reshape(4, -1).T.copy().view("<u4").ravel()
+    starts = cumulative(counts.astype(np.int64))
+    id_at = np.repeat(np.arange(1 << 16, dtype=np.uint16), np.diff(starts))
+    used, sums = np.frombuffer(data, "<u4", 2 * blocks, 8 + often).reshape(2, -1).astype(np.int64)
+    stream = np.append(np.frombuffer(data, "<u4", offset=8 + often + 8 * blocks), np.zeros(1, "<u4")).astype(np.uint64)
     at = np.cumsum(used) - used
     code = stream[at] << WORD | stream[at + 1]
     at += 2
-    model, interval, everyone = Model(blocks), Range(blocks), np.arange(blocks)
+    model, interval = Model(blocks), Range(blocks)
     table = np.zeros((length, blocks), np.int64)
-
-    def unit_and_value(rows: np.ndarray, total: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        unit = interval.width[rows] // total.astype(np.uint64)
-        return unit, np.minimum((code[rows] - interval.low[rows]) // unit, total.astype(np.uint64) - np.uint64(1)).astype(np.int64)
-
-    def take(rows: np.ndarray, start: np.ndarray, size: np.ndarray, unit: np.ndarray) -> None:
-        done = interval.narrow(rows, start, size, unit)
-        code[done] = code[done] << WORD | stream[np.minimum(at[done], len(stream) - 1)]
-        at[done] += 1
-        interval.shift(done)
-
     for step in range(length):
-        guess, chance = model.predict()
-        unit, value = unit_and_value(everyone, np.full(blocks, 4096))
-        right = value < chance
-        take(everyone, np.where(right, 0, chance), np.where(right, chance, 4096 - chance), unit)
-        now, rows = guess.astype(np.int64), np.flatnonzero(~right)
-        if len(rows):
-            sums_now, each = model.class_ranges(rows), np.arange(len(rows))
-            unit, value = unit_and_value(rows, sums_now[:, -1])
-            kind = (sums_now[:, 1:] <= value[:, None]).sum(1)
-            take(rows, sums_now[each, kind], sums_now[each, kind + 1] - sums_now[each, kind], unit)
-            unit, value = unit_and_value(rows, CLASS_SIZE[kind])
-            take(rows, value, np.ones(len(rows), int), unit)
-            now[rows] = CLASS_START[kind] + value
-            model.count(rows, kind)
+        second, first, by_second, by_first = model.predict()
+        guessed = by_second + by_first
+        rest = (1 << TOTAL_BITS) - guessed
+        unit = interval.width >> np.uint64(TOTAL_BITS)
+        part = np.minimum((code - interval.low) // unit, np.uint64((1 << TOTAL_BITS) - 1)).view(np.int64)
+        # The greatest place in the table of order 0 that the encoder scales to this part or below.
+        place = (((part - guessed + 1) << TOTAL_BITS) - 1) // rest
+        now = np.where(part < by_second, second, np.where(part < guessed, first, id_at.take(place, mode="clip")))
+        low, high = starts.take(now) * rest >> TOTAL_BITS, starts.take(now + 1) * rest >> TOTAL_BITS
+        start = np.where(part < by_second, 0, np.where(part < guessed, by_second, guessed + low))
+        size = np.where(part < by_second, by_second, np.where(part < guessed, by_first, high - low))
+        rows, _ = interval.narrow(unit, start, size)
+        code[rows] = code[rows] << WORD | stream[np.minimum(at[rows], len(stream) - 1)]
+        at[rows] += 1
         model.update(now)
         table[step] = now
-    for i, block in enumerate(table.T):
-        if crc32(np.ascontiguousarray(block, "<u2")) != sums[i]:
+    table = np.ascontiguousarray(table.T)
+    for i, block in enumerate(table.astype("<u2")):
+        if zlib.crc32(block) != sums[i]:
             raise ValueError(f"block {i} of {blocks} is damaged")
-    return table.T.reshape(-1)[:n]
+    return table.reshape(-1)[:n]

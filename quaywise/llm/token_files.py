@@ -51,7 +51,7 @@ class WordIds(dict):
         if len(self) + len(new) > self.most:
             self.clear()
             new = list(words)
-        for word, encoded in zip(new, self.tokenizer.encode_batch(new, add_special_tokens=False)):
+        for word, encoded in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
             self[word] = np.array(encoded.ids, "<u2").tobytes()
 
 
