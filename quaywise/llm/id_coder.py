@@ -17,8 +17,8 @@ import zlib
 
 import numpy as np
 
-BLOCK = 2048
-SLOTS = 1024
+BLOCK = 1024
+SLOTS = 256
 TOTAL_BITS = 22  # chances are parts of 2 ** 22
 LEAST = 9  # parts of the rarest id, so that one is left when orders 1 and 2 take seven eighths
 WORD = np.uint64(32)
