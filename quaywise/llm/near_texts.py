@@ -1,10 +1,9 @@
-"""Near-duplicate texts: a Jaccard join on word n-grams over a MinHash LSH forest.
+"""Near-duplicate texts: a Jaccard join on word n-grams over MinHash prefixes.
 
 A text is the set of its runs of five words. Its signature holds minima of many hash
-functions, cut into the labels of several prefix tries. Two texts match in a trie as
-deep as their labels agree. Starting from whole labels, the matched prefix is shortened
-until a pair at the similarity threshold is found with the target recall; texts under
-one trie node are then candidates.
+functions, cut into the labels of several prefix tries. All tries are read at one depth: the
+greatest at which a pair at the similarity threshold meets in some trie with the target
+recall. It follows from the threshold, not from the texts. Texts under one node are candidates.
 
 Candidates are first compared by whole signatures, far enough below the threshold to
 lose no pair, which gathers texts into small families. Within a family all pairs are
