@@ -1,6 +1,8 @@
 import datetime as dt
 import tempfile
 
+import pyarrow.parquet as pq
+
 from quaywise.sources.catalog import create_delimited_table, publish_snapshot, register_view, scan_table
 from quaywise.sources.feed import write_messages
 from quaywise.sources.schema import PASSAGES
@@ -83,3 +85,13 @@ def test_messages_keep_their_columns_in_a_folder_topic(spark, tmp_path):
     row = back.first()
     assert (row.key, bytes(row.value), row.topic, row.timestampType) == (None, b"{}", "stops", 0)
     assert [(h["key"], bytes(h["value"])) for h in row.headers] == [("sweep_id", b"7")]
+
+
+def test_published_records_are_read_in_short_runs(spark, tmp_path):
+    out = spark.range(0, 300, 1, 1).selectExpr(
+        "cast(id as string) AS value", "timestamp_seconds(id) AS timestamp",
+        "CAST(NULL AS array<struct<key:string,value:binary>>) AS headers")
+    write_messages(out, f"{tmp_path}/topic", "stops")
+    parts = [pq.ParquetFile(path).metadata for path in tmp_path.glob("topic/*.parquet")]
+    assert [part.row_group(i).num_rows for part in parts for i in range(part.num_row_groups)] == [128, 128, 44]
+    assert {r.value.decode() for r in spark.read.parquet(f"{tmp_path}/topic").collect()} == {str(n) for n in range(300)}
