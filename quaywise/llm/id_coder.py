@@ -115,7 +115,7 @@ def encode(ids: np.ndarray) -> bytes:
     sums = [zlib.crc32(block) for block in table.astype("<u2")]
     often = zlib.compress(counts.astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes())
     return b"".join([struct.pack("<II", len(ids), len(often)), often, np.bincount(moved).astype("<u4").tobytes(),
-                     np.array(sums, "<u4").tobytes(), words[np.argsort(moved, kind="stable")].tobytes()])
+                     np.array(sums, "<u4").tobytes(), words[np.argsort(moved.astype(np.min_scalar_type(blocks)), kind="stable")].tobytes()])
 
 
 def decode(data: bytes) -> np.ndarray:

@@ -7,6 +7,7 @@ in its part of the stream, the documents' ids and lengths, and the token ids cod
 
 from __future__ import annotations
 
+import json
 import os
 import re
 import uuid
@@ -32,6 +33,12 @@ CHUNKS = "part int, ids_before long, doc_ids array<long>, lengths array<long>, c
 SEPARATORS = "\x1c\x1d\x1e\x1f"
 WORD = re.compile(rf"[\S{SEPARATORS}]+")
 
+# How the vocabulary cuts words, and the same for texts of ASCII and Latin-1 letters.
+CUTS = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+COMMON = re.compile(r"[\t-\r -~À-ÖØ-öø-ÿ]*")
+PIECE = re.compile(r"[a-zß-öø-ÿ]+|'(?:s|t|re|ve|m|ll|d)|[0-9]|[^\sa-zß-öø-ÿ0-9]+")
+TEXTS = 64  # whose new words are learned together
+
 
 def split_words(text: str) -> list[str]:
     """The text cut at what the vocabulary takes for white space."""
@@ -39,19 +46,41 @@ def split_words(text: str) -> list[str]:
 
 
 class WordIds(dict):
-    """Token ids per word. This vocabulary never joins letters across white space, so words are encoded alone."""
+    """Token ids per word. This vocabulary never joins letters across white space, so words are encoded alone.
+
+    Nor does it join letters, digits and signs. Words of common characters are therefore cut
+    into such pieces, in small letters as the vocabulary has them: far fewer differ than words do.
+    """
 
-    def __init__(self, vocabulary: str, most: int = 800_000):
+    def __init__(self, vocabulary: str, most: int = 600_000):
         super().__init__()
         self.tokenizer, self.most = Tokenizer.from_str(vocabulary), most
         self.tokenizer.encode_special_tokens = True
+        self.closing = np.zeros(1 << 16, bool)  # the tokens that end a piece
+        self.closing[[i for token, i in self.tokenizer.get_vocab().items() if token.endswith("</w>")]] = True
+        self.cuts = all(rule in vocabulary for rule in (json.dumps(CUTS), '"Lowercase"', '"</w>"'))
+
+    def split(self, text: str) -> list[str]:
+        """The words of a text, or their pieces where they have common characters only."""
+        if self.cuts and COMMON.fullmatch(text):
+            return PIECE.findall(text.lower())
+        words = split_words(text)
+        if not self.cuts:
+            return words
+        return [part for word in words for part in (PIECE.findall(word.lower()) if COMMON.fullmatch(word) else [word])]
 
     def learn(self, words: set[str]) -> None:
         new = [word for word in words if word not in self]
         if len(self) + len(new) > self.most:
             self.clear()
             new = list(words)
-        for word, encoded in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
+        pieces = [word for word in new if self.cuts and COMMON.fullmatch(word)]
+        ids = np.array(self.tokenizer.encode_batch_fast([" ".join(pieces)], add_special_tokens=False)[0].ids, "<u2")
+        joined, start = ids.tobytes(), 0
+        for piece, end in zip(pieces, (2 * np.flatnonzero(self.closing[ids]) + 2).tolist(), strict=True):
+            self[piece], start = joined[start:end], end
+        whole = [word for word in new if word not in self]
+        for word, encoded in zip(whole, self.tokenizer.encode_batch_fast(whole, add_special_tokens=False)):
             self[word] = np.array(encoded.ids, "<u2").tobytes()
 
 
@@ -81,14 +110,11 @@ def write_tokens(docs: DataFrame, path: str, vocabulary_path: str, end_id: int =
                 "part": part, "ids_before": before, "doc_ids": doc_ids, "lengths": [len(s) // 2 for s in streams],
                 "coded": encode(ids)}], schema)
 
-        for batch in batches:
-            for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"]):
-                words = split_words(text.as_py() or "")
-                try:
-                    ids = b"".join([*map(table.__getitem__, words), end])
-                except KeyError:
-                    table.learn(set(words))
-                    ids = b"".join([*map(table.__getitem__, words), end])
+        for batch in (whole.slice(i, TEXTS) for whole in batches for i in range(0, len(whole), TEXTS)):
+            texts = [table.split(text or "") for text in batch["text"].to_pylist()]
+            table.learn(set().union(*texts))
+            for doc_id, text in zip(batch["doc_id"].to_pylist(), texts):
+                ids = b"".join([*map(table.__getitem__, text), end])
                 doc_ids.append(doc_id)
                 streams.append(ids)
                 held += len(ids) // 2

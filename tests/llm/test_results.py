@@ -257,3 +257,18 @@ def test_redaction_covers_any_number_of_overlapping_spans(spark):
 
 def test_number_signs_are_no_letters():
     assert not language.subword_counts("½ ² 12 ③").any() and language.subword_counts("12 ß").any()
+
+
+def test_words_are_encoded_by_pieces_as_the_vocabulary_cuts_them():
+    table = token_files.WordIds(open(os.path.join(os.environ["TOKENIZER_DIR"], token_files.VOCABULARY), encoding="utf-8").read())
+    table.learn(set(table.split("Thistle. thistle, THISTLE!")))
+    assert set(table) == {"thistle", ".", ",", "!"}
+    letters = "abzIT'sSdreELVmtl019 \t\n\r.,;!-_\"<|>/²½ªµßÉéñÿ×÷ŒİıΣς–“…\x1c\x85\xa0​́漢ЖŸ\xad\x7f\x00"  # made up for the test
+    draw = random.Random(5)
+    texts = ["".join(draw.choices(letters[:draw.choice((20, 48, 99))], k=draw.randrange(40))) for _ in range(3000)]
+    texts += ["", "<|endoftext|> </w> it's IT'S ''s", "'S'T'RE'Ve'LL'x"]
+    words = [table.split(text) for text in texts]
+    table.learn(set().union(*words))
+    for text, parts in zip(texts, words):
+        ids = table.tokenizer.encode(text, add_special_tokens=False).ids
+        assert b"".join(map(table.__getitem__, parts)) == np.array(ids, "<u2").tobytes(), repr(text)
