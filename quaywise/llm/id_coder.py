@@ -1,13 +1,14 @@
-"""Adaptive context-mixing range coder for token ids.
+"""Adaptive context-mixing coder for token ids.
 
-A stream of ids is cut into blocks that are coded independently, each from a fresh
-model, and checked by their own checksum. The chance of an id mixes three predictions: the id
-that last followed the previous two (order 2), the one that last followed the previous one
-(order 1), and how often each id occurs in the whole stream (order 0), a table stored once in front.
-How much the first two count is learned in each block from how often they were right.
+A stream of ids is cut into blocks that advance together, one id per step, as numpy arrays, and
+learn from each other. The chance of an id mixes three predictions: the id that last followed the
+same two ids (order 2), the one that last followed the same one (order 1), and how often each id
+occurs in the whole stream (order 0), a table stored once in front. How much the first two count
+is learned from how often they were right.
 
-All blocks of a stream advance together, one id per step, as numpy arrays. The models
-use whole numbers only, so that every machine decodes what any other has coded.
+The blocks share one sequence of coded words (asymmetric numeral systems: coded backwards, so
+that it is decoded forwards), and each has a checksum. The model uses whole numbers only, so that
+every machine decodes what any other has coded.
 """
 
 from __future__ import annotations
@@ -17,68 +18,58 @@ import zlib
 
 import numpy as np
 
-BLOCK = 1024
-SLOTS = 256
-TOTAL_BITS = 22  # chances are parts of 2 ** 22
-LEAST = 9  # parts of the rarest id, so that one is left when orders 1 and 2 take seven eighths
+BLOCK = 256
+PAIRS = 1 << 16  # slots for followers of two ids
+ID_BITS = 20  # chances of order 0 are parts of 2 ** 20
+MIX_BITS = 10  # and what orders 2, 1 and 0 get are parts of 2 ** 10
+TOTAL_BITS = np.uint64(ID_BITS + MIX_BITS)
 WORD = np.uint64(32)
-WIDEST = np.uint64((1 << 64) - 1)
-ONE_WORD = np.uint64(1 << 32)
+LEAST_STATE = np.uint64(1 << 31)
 
 
 class Model:
-    """One adaptive model of orders 1 and 2 per block, held side by side in flat arrays."""
-
-    def __init__(self, blocks: int):
-        self.notes = np.zeros((2, blocks * SLOTS), np.int64)  # 4 * follower + how often in a row it was right, up to 3
-        self.rates = np.zeros((2, blocks * 32), np.int64)  # of 65,536, by how far both notes are trusted and whether they agree
-        self.rates.reshape(2, blocks, 2, 4, 4)[0] = np.array([0, 1 << 13, 1 << 15, 3 << 14])[:, None]
-        self.rates.reshape(2, blocks, 2, 4, 4)[1, :, 0] = np.array([0, 1 << 11, 1 << 12, 1 << 13])
-        self.slots, self.kinds = np.arange(blocks) * SLOTS, np.arange(blocks) * 32
+    """The chances of the next id in each block, learned from all blocks."""
+
+    def __init__(self, blocks: int, counts: np.ndarray):
+        self.starts = cumulative(counts)
+        self.sizes = np.diff(self.starts)
+        # Per context: 4 * follower + how often in a row it was right, up to 3.
+        self.notes = np.zeros(PAIRS, np.int64), np.zeros(1 << 16, np.int64)
+        # By how far both notes are trusted and whether they agree: how often none, order 1, order 2 or both were right.
+        self.outcomes = np.ones((32, 4), np.int64) * [16, 1, 1, 0]
         self.last = self.last_but_one = np.zeros(blocks, np.int64)
 
-    def predict(self) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-        """The ids that orders 2 and 1 expect in each block, and the parts of the total that each gets."""
-        self.at = (self.slots + ((self.last * 40503 + self.last_but_one * 60493 >> 5) & (SLOTS - 1)),
-                   self.slots + (self.last & (SLOTS - 1)))
-        self.found = second, first = [notes.take(at) for notes, at in zip(self.notes, self.at)]
-        self.ids = second >> 2, first >> 2
-        self.kind = self.kinds + ((self.ids[0] == self.ids[1]) * 16 + (second & 3) * 4 + (first & 3))
-        self.chances = [rates.take(self.kind) for rates in self.rates]
-        return *self.ids, *(chance * 56 + 1 for chance in self.chances)
-
-    def update(self, ids: np.ndarray) -> None:
-        right = [ids == expected for expected in self.ids]
+    def predict(self) -> None:
+        """What orders 2 and 1 expect in each block, and where their parts of all chances end."""
+        self.at = (self.last * 40503 + self.last_but_one * 60493 >> 5) & (PAIRS - 1), self.last
+        self.found = second, first = [notes[at] for notes, at in zip(self.notes, self.at)]
+        self.second, self.first = second >> 2, first >> 2
+        self.kind = (self.second == self.first) * 16 + ((second & 3) * 4 + (first & 3))
+        _, only_first, only_second, both = self.outcomes.T
+        ends = np.array([only_second + both, only_first + only_second + both]) * ((1 << MIX_BITS) - 4) // self.outcomes.sum(1) + [[1], [2]]
+        self.second_end, self.first_end = [end[self.kind] for end in ends << ID_BITS]
+        self.rest = ((1 << MIX_BITS) - ends[1])[self.kind]
+
+    def learn(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Take in the ids that came; where their parts of all chances started, and how many they were."""
+        is_second, is_first = ids == self.second, ids == self.first
+        start = np.where(is_first, self.second_end, self.starts[ids] * self.rest + self.first_end)
+        size = np.where(is_first, self.first_end - self.second_end, self.sizes[ids] * self.rest)
+        start, size = np.where(is_second, 0, start), np.where(is_second, self.second_end, size)
         fresh = ids * 4 + 1
-        for order, (same, found) in enumerate(zip(right, self.found)):
-            self.notes[order][self.at[order]] = np.where(same, found + ((found & 3) < 3), fresh)
-        for order, counts in enumerate((right[0], right[1] > right[0])):  # order 1 counts where order 2 was wrong
-            self.rates[order][self.kind] = self.chances[order] + ((counts * 65535 - self.chances[order]) >> 5)
+        for notes, at, found, right in zip(self.notes, self.at, self.found, (is_second, is_first)):
+            notes[at] = np.where(right, np.minimum(found + 1, found | 3), fresh)
+        outcome = is_second.view(np.int8) * 2 + is_first.view(np.int8)
+        self.outcomes += np.bincount(self.kind * 4 + outcome, minlength=128).reshape(32, 4)
         self.last_but_one, self.last = self.last, ids
-
-
-class Range:
-    """The coder's interval per block: 64 bits, moved on by whole 32-bit words without carries."""
-
-    def __init__(self, blocks: int):
-        self.low, self.width = np.zeros(blocks, np.uint64), np.full(blocks, WIDEST)
-
-    def narrow(self, unit: np.ndarray, start: np.ndarray, size: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Take ``size`` parts from ``start`` of each interval; the rows that move on by a word, and those words."""
-        self.low += unit * start.view(np.uint64)
-        self.width = unit * size.view(np.uint64)
-        rows = np.flatnonzero(self.width <= ONE_WORD)
-        low = self.low[rows]
-        width = np.minimum(self.width[rows], ONE_WORD - (low & (ONE_WORD - np.uint64(1))))  # never beyond the settled word
-        self.low[rows], self.width[rows] = low << WORD, np.where(width == ONE_WORD, WIDEST, width << WORD)
-        return rows, low >> WORD
+        return start, size
 
 
 def cumulative(counts: np.ndarray) -> np.ndarray:
     """Where each id's parts start, from how often the ids occur; the last entry is the total."""
     present = counts > 0
-    parts = present * LEAST + counts * ((1 << TOTAL_BITS) - LEAST * int(present.sum())) // int(counts.sum())
-    parts[counts.argmax()] += (1 << TOTAL_BITS) - int(parts.sum())
+    parts = present + counts * ((1 << ID_BITS) - int(present.sum())) // int(counts.sum())
+    parts[counts.argmax()] += (1 << ID_BITS) - int(parts.sum())
     return np.append(0, np.cumsum(parts))
 
 
@@ -92,67 +83,57 @@ def encode(ids: np.ndarray) -> bytes:
     if not len(ids):
         return struct.pack("<II", 0, 0)
     blocks, length = _blocks(len(ids))
-    table = np.zeros((blocks, length), np.int64)
+    table = np.zeros((blocks, length), np.uint16)
     table.flat[:len(ids)] = ids
     counts = np.bincount(table.ravel(), minlength=1 << 16)
-    starts = cumulative(counts)
-    model, interval, moved, words = Model(blocks), Range(blocks), [], []
-    for now in np.ascontiguousarray(table.T):
-        second, first, by_second, by_first = model.predict()
-        guessed = by_second + by_first
-        rest = (1 << TOTAL_BITS) - guessed
-        low, high = starts.take(now) * rest >> TOTAL_BITS, starts.take(now + 1) * rest >> TOTAL_BITS
-        is_second, is_first = now == second, now == first
-        start = np.where(is_second, 0, np.where(is_first, by_second, guessed + low))
-        size = np.where(is_second, by_second, np.where(is_first, by_first, high - low))
-        rows, settled = interval.narrow(interval.width >> np.uint64(TOTAL_BITS), start, size)
-        moved.append(rows)
-        words.append(settled)
-        model.update(now)
-    moved += [np.arange(blocks)] * 2
-    words += [interval.low >> WORD, interval.low]
-    moved, words = np.concatenate(moved), np.concatenate(words).astype("<u4")
+    model, shares = Model(blocks, counts), np.empty((length, 2, blocks), np.uint32)
+    for step, now in enumerate(np.ascontiguousarray(table.T)):
+        model.predict()
+        shares[step] = model.learn(now.astype(np.int64))
+    state, words = np.full(blocks, LEAST_STATE), []
+    for start, size in map(np.uint64, shares[::-1]):
+        rows = np.flatnonzero(state >> np.uint64(33) >= size)
+        full = state[rows]
+        words.append(full.astype("<u4"))
+        state[rows] = full >> WORD
+        whole = state // size
+        state += (whole << TOTAL_BITS) - whole * size + start
     sums = [zlib.crc32(block) for block in table.astype("<u2")]
     often = zlib.compress(counts.astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes())
-    return b"".join([struct.pack("<II", len(ids), len(often)), often, np.bincount(moved).astype("<u4").tobytes(),
-                     np.array(sums, "<u4").tobytes(), words[np.argsort(moved.astype(np.min_scalar_type(blocks)), kind="stable")].tobytes()])
+    return b"".join([struct.pack("<II", len(ids), len(often)), often, np.array(sums, "<u4").tobytes(),
+                     state.astype("<u8").tobytes(), *reversed(words)])
 
 
 def decode(data: bytes) -> np.ndarray:
-    """The ids that ``encode`` was given; an error names the block if its checksum is wrong."""
+    """The ids that ``encode`` was given; an error names the block if it was damaged."""
     n, often = struct.unpack_from("<II", data)
     if not n:
-        return np.zeros(0, np.int64)
+        return np.zeros(0, np.uint16)
     blocks, length = _blocks(n)
     counts = np.frombuffer(zlib.decompress(data[8:8 + often]), np.uint8).reshape(4, -1).T.copy().view("<u4").ravel()
-    starts = cumulative(counts.astype(np.int64))
-    id_at = np.repeat(np.arange(1 << 16, dtype=np.uint16), np.diff(starts))
-    used, sums = np.frombuffer(data, "<u4", 2 * blocks, 8 + often).reshape(2, -1).astype(np.int64)
-    stream = np.append(np.frombuffer(data, "<u4", offset=8 + often + 8 * blocks), np.zeros(1, "<u4")).astype(np.uint64)
-    at = np.cumsum(used) - used
-    code = stream[at] << WORD | stream[at + 1]
-    at += 2
-    model, interval = Model(blocks), Range(blocks)
-    table = np.zeros((length, blocks), np.int64)
+    model = Model(blocks, counts.astype(np.int64))
+    id_at = np.repeat(np.arange(1 << 16, dtype=np.uint16), model.sizes)
+    sums = np.frombuffer(data, "<u4", blocks, 8 + often).tolist()
+    state = np.frombuffer(data, "<u8", blocks, 8 + often + 4 * blocks).astype(np.uint64)
+    words, at = np.frombuffer(data, "<u4", offset=8 + often + 12 * blocks), 0
+    table = np.zeros((length, blocks), np.uint16)
     for step in range(length):
-        second, first, by_second, by_first = model.predict()
-        guessed = by_second + by_first
-        rest = (1 << TOTAL_BITS) - guessed
-        unit = interval.width >> np.uint64(TOTAL_BITS)
-        part = np.minimum((code - interval.low) // unit, np.uint64((1 << TOTAL_BITS) - 1)).view(np.int64)
-        # The greatest place in the table of order 0 that the encoder scales to this part or below.
-        place = (((part - guessed + 1) << TOTAL_BITS) - 1) // rest
-        now = np.where(part < by_second, second, np.where(part < guessed, first, id_at.take(place, mode="clip")))
-        low, high = starts.take(now) * rest >> TOTAL_BITS, starts.take(now + 1) * rest >> TOTAL_BITS
-        start = np.where(part < by_second, 0, np.where(part < guessed, by_second, guessed + low))
-        size = np.where(part < by_second, by_second, np.where(part < guessed, by_first, high - low))
-        rows, _ = interval.narrow(unit, start, size)
-        code[rows] = code[rows] << WORD | stream[np.minimum(at[rows], len(stream) - 1)]
-        at[rows] += 1
-        model.update(now)
+        model.predict()
+        part = (state & np.uint64((1 << ID_BITS + MIX_BITS) - 1)).view(np.int64)
+        # Both numbers are small enough for the quotient's whole part to be exact.
+        now = id_at.take(((part - model.first_end) / model.rest).astype(np.int64), mode="clip")
+        now = np.where(part < model.second_end, model.second, np.where(part < model.first_end, model.first, now))
+        start, size = model.learn(now)
+        state = (state >> TOTAL_BITS) * size.view(np.uint64) + (part - start).view(np.uint64)
+        rows = np.flatnonzero(state < LEAST_STATE)
+        more = words[at:at + len(rows)]
+        at += len(rows)
+        if len(more) < len(rows):
+            raise ValueError(f"one of {blocks} blocks is damaged")
+        state[rows] = state[rows] << WORD | more
         table[step] = now
     table = np.ascontiguousarray(table.T)
     for i, block in enumerate(table.astype("<u2")):
-        if zlib.crc32(block) != sums[i]:
+        if zlib.crc32(block) != sums[i] or state[i] != LEAST_STATE:  # where coding began
             raise ValueError(f"block {i} of {blocks} is damaged")
     return table.reshape(-1)[:n]

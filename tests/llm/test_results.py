@@ -8,6 +8,7 @@ import re
 import uuid
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
@@ -272,3 +273,14 @@ def test_words_are_encoded_by_pieces_as_the_vocabulary_cuts_them():
     for text, parts in zip(texts, words):
         ids = table.tokenizer.encode(text, add_special_tokens=False).ids
         assert b"".join(map(table.__getitem__, parts)) == np.array(ids, "<u2").tobytes(), repr(text)
+
+
+def test_texts_are_encoded_together_as_the_library_encodes_each():
+    table = token_files.WordIds(open(os.path.join(os.environ["TOKENIZER_DIR"], token_files.VOCABULARY), encoding="utf-8").read(), most=300)
+    letters = "abzIT'sSdreELVmtl019 \t\n\r.,;!-_\"<|>/Éßñÿ²½ªµ×÷ŒİıΣς–“…\x1c\x85\xa0漢ЖŸ\x7f\x00\x01"  # made up for the test
+    draw = random.Random(6)
+    texts = ["".join(draw.choices(letters[:draw.choice((20, 36, 99))], k=draw.randrange(40))) for _ in range(2000)]
+    texts += [None, "", "'", "x'", "it's IT'S ''s 'r", "'S'T'RE'Ve'LL'x", "\x00 \x01"]
+    for some in (texts[:5], texts[-7:], texts[-1:], texts):
+        expected = [[*e.ids, 1] for e in table.tokenizer.encode_batch([t or "" for t in some], add_special_tokens=False)]
+        assert [np.frombuffer(ids, "<u2").tolist() for ids in table.encode_all(pa.array(some), 1)] == expected
